@@ -105,6 +105,11 @@ def with_time_slices(df: DataFrame, key_cols: Sequence[str], time_col: str, rows
     )
 
 
+def _plus_carry(local: str, carry: str) -> Column:
+    """Local running sum plus the total of earlier slices (absent for ordinary keys)."""
+    return F.when(F.col(carry).isNull(), F.col(local)).otherwise(F.coalesce(F.col(local), F.lit(0)) + F.col(carry))
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -112,6 +117,7 @@ def ordered_scan(
     fill: Mapping[str, str] | None = None,
     lead: Mapping[str, str] | None = None,
     lag: Mapping[str, str] | None = None,
+    cumsum: Mapping[str, str] | None = None,
     peers: bool = False,
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
 ) -> DataFrame:
@@ -123,11 +129,13 @@ def ordered_scan(
               frame); otherwise the frame ends at the row itself.
     ``lead``  maps output -> source: the source value of the next row.
     ``lag``   maps output -> source: the source value of the previous row.
+    ``cumsum`` maps output -> source: the sum of source values over the same
+              frame as ``fill`` (nulls add nothing).
 
     Null keys form one group.  The first ``order`` column must be numeric; it
     is used to cut hot keys into slices.
     """
-    fill, lead, lag = dict(fill or {}), dict(lead or {}), dict(lag or {})
+    fill, lead, lag, cumsum = dict(fill or {}), dict(lead or {}), dict(lag or {}), dict(cumsum or {})
     base_cols = df.columns
     d, skeys = _surrogate_keys(df, keys)
     d = with_time_slices(d, skeys, order[0], rows_per_slice)
@@ -144,6 +152,7 @@ def ordered_scan(
     local_cols += [F.last(src, ignorenulls=True).over(frame).alias(f"__f_{o}") for o, src in fill.items()]
     local_cols += [F.lead(src).over(w).alias(f"__n_{o}") for o, src in lead.items()]
     local_cols += [F.lag(src).over(w).alias(f"__p_{o}") for o, src in lag.items()]
+    local_cols += [F.sum(src).over(frame).alias(f"__s_{o}") for o, src in cumsum.items()]
     local = d.select("*", *local_cols)
 
     summary = local.where(F.col(_HOT)).groupBy(*part).agg(
@@ -151,6 +160,7 @@ def ordered_scan(
         *[F.max_by(f"__f_{o}", _RN).alias(f"__sf_{o}") for o in fill],
         *[F.min_by(src, _RN).alias(f"__sn_{o}") for o, src in lead.items()],
         *[F.max_by(src, _RN).alias(f"__sp_{o}") for o, src in lag.items()],
+        *[F.sum(src).alias(f"__ss_{o}") for o, src in cumsum.items()],
     )
     ws = Window.partitionBy(*skeys).orderBy(_SLICE)
     carry = summary.select(
@@ -162,6 +172,7 @@ def ordered_scan(
         ],
         *[F.lead(f"__sn_{o}").over(ws).alias(f"__cn_{o}") for o in lead],
         *[F.lag(f"__sp_{o}").over(ws).alias(f"__cp_{o}") for o in lag],
+        *[F.sum(f"__ss_{o}").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"__cs_{o}") for o in cumsum],
     )
     # Ordinary keys find no carry row: their local values are already final.
     joined = local.join(F.broadcast(carry), [F.col(c) == F.col(f"__c{c}") for c in part], "left")
@@ -172,5 +183,6 @@ def ordered_scan(
     result_cols += [
         F.when(F.col(_RN) == F.lit(1), F.col(f"__cp_{o}")).otherwise(F.col(f"__p_{o}")).alias(o) for o in lag
     ]
-    outs = set(fill) | set(lead) | set(lag)
+    result_cols += [_plus_carry(f"__s_{o}", f"__cs_{o}").alias(o) for o in cumsum]
+    outs = set(fill) | set(lead) | set(lag) | set(cumsum)
     return joined.select(*[c for c in base_cols if c not in outs], *result_cols)
