@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import DEFAULT_ROWS_PER_SLICE, ordered_scan
+from tidemark.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,21 @@ def transaction_deltas(
     time: str = "ts",
     measures: tuple[Measure, ...] = BANK_MEASURES,
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    materialize: bool = True,
 ) -> DataFrame:
     """Signed deltas and change flags for every joined row: ``ts, card, save, c, b, account_id``.
 
     Null keys form one group.  Rows of one key tied on time are ordered
     arbitrarily.
     """
+    # The scan reads its input more than once (hot-key plan, window, carry);
+    # materialise the few columns it needs so the joined rows are built once.
+    narrow = joined.select(time, key, *[m.column for m in measures])
+    if materialize:
+        shared_dir(narrow.sparkSession)
+        narrow = narrow.checkpoint(eager=True)
     scanned = ordered_scan(
-        joined.select(time, key, *[m.column for m in measures]),
+        narrow,
         keys=[key],
         order=[time],
         lag={f"__prev_{m.column}": m.column for m in measures},

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import entity_history, timed_versions
+from tidemark.operators.scan import ordered_scan
 from tidemark.operators.movements import transaction_counts, transaction_deltas, transaction_ledger
 from tidemark.operators.temporal import event_timeline, interval_join, version_change_points
 from tidemark.session import shared_dir
@@ -72,7 +73,7 @@ def bank_histories(spark: SparkSession, root: str, materialize: bool = True) ->
     return hs
 
 
-def widen_with_links(rows: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
+def widen_with_links(rows: DataFrame, cards: DataFrame, savings: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Attach to each ``(ts, account fields)`` row the card and savings versions
     valid at ``ts`` whose business key equals the account's link; nulls when
     none, one row per combination when several objects share a key."""
@@ -83,20 +84,49 @@ def widen_with_links(rows: DataFrame, cards: DataFrame, savings: DataFrame) -> D
     out = interval_join(rows, c, "ts", "__c_tsb", "__c_tse", keys=[("card_id", "matched_card_id")], how="left")
     out = interval_join(out, s, "ts", "__s_tsb", "__s_tse",
                         keys=[("savings_account_id", "matched_savings_account_id")], how="left")
-    return out.select(*JOINED_COLUMNS)
+    return out.select(*JOINED_COLUMNS, *keep)
+
+
+def key_exit_points(link_history: DataFrame, key: str) -> DataFrame:
+    """``(key, ts)`` where an object stops carrying a business key: a version
+    whose key differs from the previous version's key of the same object."""
+    v = timed_versions(link_history).select("id", "tsb", key)
+    v = ordered_scan(v, keys=["id"], order=["tsb"], lag={"__prev_key": key})
+    return v.where(F.col("__prev_key").isNotNull() & ~F.col("__prev_key").eqNullSafe(F.col(key))).select(
+        F.col("__prev_key").alias("__pkey"), F.col("tsb").alias("ts")).distinct()
 
 
 def joined_history_from(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
-    """Global-timeline joined history of three histories."""
-    instants = event_timeline(accounts, cards, savings)
-    a = accounts.select(*ACCOUNT_COLUMNS, F.col("tsb").alias("__a_tsb"), F.col("tse").alias("__a_tse"))
-    rows = interval_join(instants, a, "ts", "__a_tsb", "__a_tse")
-    return widen_with_links(rows.select("ts", *ACCOUNT_COLUMNS), cards, savings)
+    """Global-timeline joined history of three histories.
+
+    An account's joined state (its version and the linked versions valid at
+    a time) only changes at its own change points: its version starts, the
+    version starts of objects carrying its keys, and the instants at which an
+    object stops carrying one of its keys.  The rows at those points are
+    computed once (as in the per-account history) and each is then repeated
+    for every global instant up to the account's next change point, through
+    one binned interval join against the timeline.  The big output is produced
+    by that join alone; no keyed lookup runs over it.
+    """
+    instants = event_timeline(accounts, cards, savings).select(F.col("ts").alias("__gts"))
+    pairs = account_instants(accounts, cards, savings, with_key_exits=True)
+    segments = ordered_scan(pairs, keys=["__aid"], order=["ts"], lead={"__next": "ts"})
+    segments = segments.select("__aid", "__a_tsb", "ts",
+                               F.coalesce(F.col("__next") - F.lit(1), F.lit(2**63 - 1)).alias("__seg_end"))
+    av = timed_versions(accounts).select(
+        F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), *ACCOUNT_COLUMNS)
+    rows = segments.join(av, ["__aid", "__a_tsb"]).select("ts", "__seg_end", *ACCOUNT_COLUMNS)
+    widened = widen_with_links(rows, cards, savings, keep=["__seg_end"])
+    stretched = interval_join(instants, widened, "__gts", "ts", "__seg_end")
+    return stretched.select(F.col("__gts").alias("ts"), *JOINED_COLUMNS[1:])
 
 
-def account_instants(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
+def account_instants(accounts: DataFrame, cards: DataFrame, savings: DataFrame,
+                     with_key_exits: bool = False) -> DataFrame:
     """``(id, tsb, ts)``: the instants at which an account version or one of
-    the objects it links to changed, within the version's interval."""
+    the objects it links to changed, within the version's interval.  With
+    ``with_key_exits`` also the instants at which a linked object stops
+    carrying the account's key."""
     av = timed_versions(accounts)
     narrow = av.select(F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), F.col("tse").alias("__a_tse"),
                        F.col("card_id").alias("__a_card"), F.col("savings_account_id").alias("__a_sav"))
@@ -104,6 +134,8 @@ def account_instants(accounts: DataFrame, cards: DataFrame, savings: DataFrame)
     hits = [own]
     for link_history, key, link_col in ((cards, "card_id", "__a_card"), (savings, "savings_account_id", "__a_sav")):
         points = version_change_points(link_history, key)
+        if with_key_exits:
+            points = points.unionByName(key_exit_points(link_history, key)).distinct()
         joined = interval_join(points, narrow, "ts", "__a_tsb", "__a_tse", keys=[("__pkey", link_col)])
         hits.append(joined.select("__aid", "__a_tsb", "ts"))
     pairs = hits[0]
