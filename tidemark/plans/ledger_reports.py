@@ -59,9 +59,9 @@ def daily_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
 def top_accounts_by_movements(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Accounts ranked by movement count; ties at the boundary are all kept.
 
-    Ranking runs over one row per account.  ``rank <= k`` is decided with a
-    per-partition top-k first, so only about ``k`` rows per partition reach
-    the single ordered window instead of every account.
+    Ranking runs over one row per account.  The k-th largest count is found
+    with a top-k (a per-partition heap) and only accounts reaching it enter
+    the single ordered window, so that window holds about ``k`` rows.
     """
     led = ledger(spark, root).where(F.col("account_id").isNotNull())
     per_account = led.groupBy("account_id").agg(
