@@ -32,7 +32,7 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(moved)}
 
 
-CACHED = 300_000
+CACHED = 600_000
 CACHED_CHARS = 40
 
 
@@ -76,6 +76,8 @@ class TextEncoder:
     def _after_space(self, piece: str) -> bytes:
         if not piece or _SPACES.match(piece[0]) or _SPACES.match(piece[-1]):
             raise _Irregular
+        if piece.isalpha():  # one word, as most new pieces are
+            return self._word(" " + piece)
         return self._words(" " + piece)
 
     def encode(self, text: str | None) -> bytes:

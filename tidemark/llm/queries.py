@@ -11,10 +11,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, token_store
+from tidemark.llm import fingerprints, license_scan, packing, pii, quality_rules, token_store
 from tidemark.session import new_work_dir
 
 
@@ -47,3 +47,55 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.pack_documents(_documents(spark, sf_dir), _tokenizer("byte_bpe_50k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices of each document, with the places of the phrases."""
+    found = license_scan.scan_licenses(_documents(spark, sf_dir).select("doc_id", "text"))
+    starts, every = F.col("phrases.at"), F.concat("phrases", "notices")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        _joined(F.col("phrases.label")).alias("base_labels"), _joined(every["label"]).alias("labels"),
+        F.coalesce(F.array_max(every["score"]), F.lit(0.0)).alias("score"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    base = ("email", "ip", "card", "phone")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    placed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = pii.find_pii(_documents(spark, sf_dir).select("doc_id", "text")).select("doc_id", "spans")
+    return found.select(
+        "doc_id", *[of_kind(k).alias(f"n_{k}") for k in base],
+        F.sha2(placed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        placed(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it is kept: fixed lower bounds, then the learned rules."""
+    judged = quality_rules.judge_documents(_documents(spark, sf_dir).select("doc_id", "text"),
+                                           spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+
+
+def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edit: its second half replaced by the start of the next document."""
+    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = fingerprints.with_next(_documents(spark, sf_dir), slices)
+    cut = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - cut), F.substr("next_text", F.lit(1), cut))
+    made = docs.withColumn("edited", edited).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        *[fingerprints.fingerprint(F.col(c)).alias(f"{c}_fp") for c in ("text", "edited", "next_text")])
+    return made.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.to_hex(F.col("text_fp")).alias("fingerprint"),
+        fingerprints.to_hex(F.col("edited_fp")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("text_fp"), F.col("edited_fp")).alias("near_edited"),
+        fingerprints.likeness(F.col("text_fp"), F.col("next_text_fp")).alias("near_next"))
