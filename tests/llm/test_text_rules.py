@@ -12,7 +12,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, license_scan, pii, quality_rules, queries
+from corpus_tables import tables
+from tidemark.llm import fingerprints, pii, quality_rules, queries
 
 CARD, IBAN, SECRET = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32", "0123456789abcdef" * 2
 TEXTS = [
@@ -28,12 +29,8 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def docs(spark, tmp_path_factory):
-    """The texts, one of them twice, as a table with columns that clash with the operators' own."""
-    rows = [(i, t, "x", -1) for i, t in enumerate(TEXTS)] + [(None, TEXTS[5], "x", -1), (3, TEXTS[3], "x", -1)]
-    folder = str(tmp_path_factory.mktemp("tables"))
-    spark.createDataFrame(rows, "doc_id long, text string, spans string, n_words int").write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    return folder
+    """The texts, one of them twice."""
+    return tables(spark, tmp_path_factory, [*enumerate(TEXTS), (None, TEXTS[5]), (3, TEXTS[3])])
 
 
 def lower(text):

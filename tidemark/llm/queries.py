@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, license_scan, packing, pii, quality_rules, token_store
+from tidemark.llm import bpe, fingerprints, license_scan, packing, pii, quality_rules, simhash, substring_dedup, token_store
+from tidemark.llm.text import split_words, whole_text
 from tidemark.session import new_work_dir
 
 
@@ -99,3 +100,24 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         fingerprints.to_hex(F.col("edited_fp")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("text_fp"), F.col("edited_fp")).alias("near_edited"),
         fingerprints.likeness(F.col("text_fp"), F.col("next_text_fp")).alias("near_next"))
+
+
+def word_bpe_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with a word-level BPE file, decode the ids, and digest both."""
+    made = bpe.encode_and_decode(_documents(spark, sf_dir), _tokenizer("word_bpe_49k.json"))
+    n_tokens = F.when(F.col("ids") == "", 0).otherwise(F.regexp_count("ids", F.lit(" ")) + 1)
+    return made.select("doc_id", n_tokens.cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of 35 or more words that occur again and digest what is kept."""
+    kept = substring_dedup.remove_repeats(_documents(spark, sf_dir).select("doc_id", "text"))
+    words = F.array_join(split_words(whole_text()), " ")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and its group of near duplicates."""
+    found = simhash.near_duplicate_groups(_documents(spark, sf_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
