@@ -112,5 +112,5 @@ def test_empty_tables(spark, tmp_path_factory):
     folder = tables(spark, tmp_path_factory, [])
     for query in (queries.token_store_digest, queries.packed_pieces, queries.word_bpe_digest, queries.license_labels,
                   queries.personal_data, queries.quality_verdicts, queries.edit_fingerprints, queries.repeated_passages,
-                  queries.near_duplicates):
+                  queries.near_duplicates, queries.language_model_scores):
         assert query(spark, folder).count() == 0

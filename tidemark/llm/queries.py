@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, fingerprints, license_scan, packing, pii, quality_rules, simhash, substring_dedup, token_store
+from tidemark.llm import bpe, fingerprints, license_scan, lm_score, packing, pii, quality_rules, simhash, substring_dedup, token_store
 from tidemark.llm.text import split_words, whole_text
 from tidemark.session import new_work_dir
 
@@ -121,3 +121,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SimHash fingerprint of each document and its group of near duplicates."""
     found = simhash.near_duplicate_groups(_documents(spark, sf_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by word counts and by a bigram model, trained on four fifths of them."""
+    return lm_score.score_documents(_documents(spark, sf_dir))

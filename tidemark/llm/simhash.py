@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
+from tidemark.session import checkpointed
 
 MAX_BITS = 3
 SHINGLE_WORDS = 3
@@ -150,17 +151,17 @@ def _groups(prints: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id``, the smallest ``doc_id`` of the group, for every document."""
-    prints = with_fingerprint(docs, shingle_words).select("doc_id", "fp").checkpoint()
+    prints = checkpointed(with_fingerprint(docs, shingle_words).select("doc_id", "fp"))
     root = F.coalesce("root", "fp")
-    named = (prints.groupBy("fp").agg(F.min("doc_id").alias("first")).join(_groups(prints), "fp", "left")
-             .select("fp", root.alias("root"), "first").checkpoint())
+    named = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("first")).join(_groups(prints), "fp", "left")
+                         .select("fp", root.alias("root"), "first"))
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(named.join(names, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without all but one of each group: that of the smallest ``doc_id``, then text hash."""
-    prints = with_fingerprint(docs, shingle_words).checkpoint()
+    prints = checkpointed(with_fingerprint(docs, shingle_words))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
     firsts = (prints.groupBy("fp").agg(F.min(order).alias("kept")).join(_groups(prints), "fp", "left")
               .groupBy(F.coalesce("root", "fp")).agg(F.min("kept").alias("kept")).select("kept.doc_id", "kept.text_hash"))
