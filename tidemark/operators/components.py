@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointed
+
 
 def star_edges(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Edges ``(src, dst)`` linking every node of a key to the key's smallest node."""
@@ -46,18 +48,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalize(linked.unionByName(self_link))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _digest(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets, in one pass: their number and two sums of hashes."""
+    hashes = [F.sum(F.xxhash64(F.lit(seed), "src", "dst").cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count("*"), *hashes).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the
-    smallest node of its component.  Needs ``spark.checkpoint.dir``."""
-    e = _normalize(edges.select("src", "dst")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    smallest node of its component.  Rounds go on until the edges stay the same."""
+    e, last = checkpointed(_normalize(edges.select("src", "dst"))), None
+    while (found := _digest(e)) != last:
+        e, last = checkpointed(_small_star(_large_star(e))), found
     roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     leaves = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return leaves.unionByName(roots).distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the change-log jobs: adaptive execution re-plans
 # joins and coalesces partitions at run time, skew-join splitting guards the
@@ -34,19 +34,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written stages, checkpoints and job state live below it so that they
-    survive the loss of any executor.  The setting must be provided by the
-    cluster (or by the test harness); this library never invents one.
+    survive the loss of any executor.  Where the setting is absent, a folder in
+    the warehouse serves, which all executors share as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read from there, with their lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-unique folder below the shared folder."""
     return f"{shared_dir(spark)}/tidemark-{purpose}-{uuid.uuid4().hex[:12]}"
