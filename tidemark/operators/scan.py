@@ -74,7 +74,7 @@ def hot_key_slices(df: DataFrame, key_cols: Sequence[str], time_col: str, rows_p
 
     Returns ``key_cols, __lo, __width``: rows of such a key fall in slice
     ``floor((time - __lo) / __width)``.  The result has at most
-    ``N / rows_per_slice`` rows, so broadcasting it is safe at any scale.
+    ``N / rows_per_slice`` rows, which Spark broadcasts while they are few.
     """
     stats = (
         df.where(F.col(time_col).isNotNull())
@@ -93,7 +93,7 @@ def with_time_slices(df: DataFrame, key_cols: Sequence[str], time_col: str, rows
     plan = hot_key_slices(df, key_cols, time_col, rows_per_slice)
     renamed = plan.select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(key_cols)], "__lo", "__width")
     cond = [F.col(k) == F.col(f"__hk{i}") for i, k in enumerate(key_cols)]
-    tagged = df.join(F.broadcast(renamed), cond, "left").withColumn(_HOT, F.col("__width").isNotNull())
+    tagged = df.join(renamed, cond, "left").withColumn(_HOT, F.col("__width").isNotNull())
     t = F.col(time_col)
     slice_col = (
         F.when(F.col("__width").isNull(), F.lit(0))
@@ -175,7 +175,7 @@ def ordered_scan(
         *[F.sum(f"__ss_{o}").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"__cs_{o}") for o in cumsum],
     )
     # Ordinary keys find no carry row: their local values are already final.
-    joined = local.join(F.broadcast(carry), [F.col(c) == F.col(f"__c{c}") for c in part], "left")
+    joined = local.join(carry, [F.col(c) == F.col(f"__c{c}") for c in part], "left")
     result_cols = [F.coalesce(F.col(f"__f_{o}"), F.col(f"__cf_{o}")).alias(o) for o in fill]
     result_cols += [
         F.when(F.col(_RN) == F.col("__cnt"), F.col(f"__cn_{o}")).otherwise(F.col(f"__n_{o}")).alias(o) for o in lead

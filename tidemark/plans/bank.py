@@ -144,8 +144,9 @@ def account_instants(accounts: DataFrame, cards: DataFrame, savings: DataFrame,
     return pairs.distinct()
 
 
-def joined_history_per_account_from(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
-    pairs = account_instants(accounts, cards, savings)
+def joined_history_per_account_from(accounts: DataFrame, cards: DataFrame, savings: DataFrame,
+                                    with_key_exits: bool = False) -> DataFrame:
+    pairs = account_instants(accounts, cards, savings, with_key_exits)
     av = timed_versions(accounts).select(
         F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), *[c for c in ACCOUNT_COLUMNS])
     rows = pairs.join(av, ["__aid", "__a_tsb"]).select("ts", *ACCOUNT_COLUMNS)
@@ -164,12 +165,21 @@ def transaction_deltas_of(spark: SparkSession, root: str) -> DataFrame:
     return transaction_deltas(joined_history(spark, root))
 
 
+def change_point_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
+    """The deltas of the global joined history that can be other than zero.
+
+    Between an account's change points the global rows repeat the one before,
+    so their deltas are zero or null; only the change points are joined.
+    """
+    return transaction_deltas(joined_history_per_account_from(accounts, cards, savings, with_key_exits=True))
+
+
 def transaction_counts_of(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_counts(transaction_deltas(joined_history(spark, root)))
+    return transaction_counts(change_point_deltas(*bank_histories(spark, root)))
 
 
 def transaction_ledger_of(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_ledger(transaction_deltas(joined_history(spark, root)))
+    return transaction_ledger(change_point_deltas(*bank_histories(spark, root)))
 
 
 def ledger_per_account_timeline(spark: SparkSession, root: str) -> DataFrame:

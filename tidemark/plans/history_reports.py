@@ -18,9 +18,9 @@ from tidemark.functions.columns import (
 )
 from tidemark.operators.history import current_state, state_as_of, timed_versions
 from tidemark.operators.scan import ordered_scan
-from tidemark.operators.temporal import interval_join
+from tidemark.operators.temporal import event_timeline, interval_join
 from tidemark.plans.bank import (
-    account_history, bank_histories, card_history, joined_history_from, savings_account_history,
+    ACCOUNT_COLUMNS, account_history, bank_histories, card_history, savings_account_history, widen_with_links,
 )
 
 MID_2024 = 1719792000000        # 2024-07-01T00:00:00Z
@@ -65,7 +65,6 @@ def joined_snapshot_as_of(spark: SparkSession, root: str, as_of: int = MID_2024)
     Restricting every history to ``as_of`` first leaves at most one version per
     object, so the joins are plain equi-joins on the business keys.
     """
-    from tidemark.plans.bank import ACCOUNT_COLUMNS, widen_with_links
     a, c, s = (account_history(spark, root), card_history(spark, root), savings_account_history(spark, root))
     t = F.lit(as_of).cast("long")
     valid = (F.col("tsb") <= t) & (F.col("tse") >= t.cast(TSE_TYPE))
@@ -76,10 +75,14 @@ def joined_snapshot_as_of(spark: SparkSession, root: str, as_of: int = MID_2024)
 def joined_history_first_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` earliest rows of the global joined history in time order.
 
-    A top-n on ``ts`` is a per-partition heap followed by one merge of at most
-    ``n`` rows per partition (``TakeOrderedAndProject``), never a full sort.
+    From the first account version on, every instant has a row at least, so only
+    the ``n`` earliest such instants are joined.
     """
-    return joined_history_from(*bank_histories(spark, root)).orderBy("ts").limit(n)
+    accounts, cards, savings = bank_histories(spark, root)
+    start = timed_versions(accounts).agg(F.min("tsb")).first()[0]
+    instants = event_timeline(accounts, cards, savings).where(F.col("ts") >= F.lit(start)).orderBy("ts").limit(n)
+    states = interval_join(instants, timed_versions(accounts).select("tsb", "tse", *ACCOUNT_COLUMNS), "ts", "tsb", "tse")
+    return widen_with_links(states.select("ts", *ACCOUNT_COLUMNS), cards, savings).orderBy("ts").limit(n)
 
 
 def scd2_account_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -109,18 +112,18 @@ def scd2_account_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def _end_of_day_states(history: DataFrame, end_day: str, cols: list[str]) -> DataFrame:
     """For every object and day from its first day through ``end_day``: the
-    version valid at the day's last millisecond (nulls when none)."""
+    version valid at the day's last millisecond.
+
+    Versions tile an object's time, so each is repeated for the days whose last
+    millisecond it covers and no join is needed.
+    """
     versions = timed_versions(history)
-    last = dt.date.fromisoformat(end_day)
-    days = (
-        versions.groupBy("id").agg(F.min("tsb").alias("__first"))
-        .select(F.col("id").alias("__oid"),
-                F.explode(F.sequence(ms_to_date("__first"), F.lit(last))).alias("day"))
-        .withColumn("__eod", date_to_ms(F.col("day")) + F.lit(DAY_MS - 1))
-    )
-    v = versions.select(F.col("id").alias("__vid"), "tsb", "tse", *cols)
-    return interval_join(days, v, "__eod", "tsb", "tse", keys=[("__oid", "__vid")], how="left").select(
-        F.col("__oid").alias("id"), "day", *cols)
+    after = date_to_ms(F.date_add(F.lit(dt.date.fromisoformat(end_day)), 1))
+    # the last covered day ends at or before the version does
+    until = F.date_sub(ms_to_date(F.least(_capped_end(), after - F.lit(1)) + F.lit(1)), 1)
+    from_day = ms_to_date("tsb")
+    return versions.where((from_day <= until) & (F.col("tsb") <= F.col("tse"))).select(
+        "id", F.explode(F.sequence(from_day, until)).alias("day"), *cols)
 
 
 def daily_savings_balance(spark: SparkSession, root: str, end_day: str = "2024-12-31") -> DataFrame:
@@ -187,25 +190,13 @@ def balance_trend_points(spark: SparkSession, root: str) -> DataFrame:
 def balance_trend_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line through each object's month-end balances (x = month 1..12).
 
-    Closed form from per-object sums, a single partial aggregation.
+    ``r2`` is null where all balances are equal.
     """
-    p = balance_trend_points(spark, root).select("id", F.col("m").cast("double").alias("x"),
-                                                  F.col("balance").cast("double").alias("y"))
-    s = p.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"), F.min("y").alias("ymin"), F.max("y").alias("ymax"),
-    ).where(F.col("n") >= 2)
-    n = F.col("n").cast("double")
-    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    slope = cxy / cxx
-    intercept = (F.col("sy") - slope * F.col("sx")) / n
-    r2 = F.when(F.col("ymin") == F.col("ymax"), F.lit(None)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), (cxy * cxy) / (cxx * cyy))))
-    return s.select("id", F.col("n").cast("long").alias("n_points"), slope.alias("slope"),
-                    intercept.alias("intercept"), r2.alias("r2"))
+    y, x = F.col("balance").cast("double"), F.col("m").cast("double")
+    fit = balance_trend_points(spark, root).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_points"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
+        F.when(F.min(y) != F.max(y), F.regr_r2(y, x)).alias("r2"))
+    return fit.where(F.col("n_points") >= 2)
 
 
 # --- changes between consecutive versions -------------------------------------
