@@ -49,8 +49,8 @@ def test_word_level_ids_and_decoding():
     mine, theirs = bpe.WordBpe(os.path.join(os.environ["TOKENIZER_DIR"], name)), library(name)
     for t in [*mixtures(4000), "understandingly" * 40]:
         ids = theirs.encode(t, add_special_tokens=False).ids
-        assert mine.encode(t) == "".join(f" {i}" for i in ids), repr(t)
-        assert mine.decode(ids) == theirs.decode(ids, skip_special_tokens=False)
+        assert "".join(mine.encode(t)) == "".join(f" {i}" for i in ids), repr(t)
+        assert mine.decode(mine.encode(t)) == theirs.decode(ids, skip_special_tokens=False)
 
 
 def test_long_words_merge_alike():

@@ -26,7 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tidemark.llm.encoding import _Cache, byte_letters
+from tidemark.llm.encoding import CACHED_PIECES, Cache, byte_letters
 
 SHORT = 64
 _NEVER = 1 << 60
@@ -49,7 +49,8 @@ class WordBpe:
         self.added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         split = next(p for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
-        self.piece = _Cache(self._piece).__getitem__
+        self.piece = Cache(self._piece, CACHED_PIECES // 2).__getitem__
+        self.name_of = Cache(self._name_of, CACHED_PIECES // 2).__getitem__
 
     def parts(self, word: str) -> list[str]:
         """The word's parts after all merges, lowest rank first, leftmost of equals."""
@@ -95,20 +96,24 @@ class WordBpe:
     def _piece(self, piece: str) -> str:
         # Letter by letter: the lower case of a capital sigma doesn't depend on its place here.
         plain = piece.lower() if piece.isascii() else normalize("NFC", piece).replace("Σ", "σ").lower()
-        ids = (self.ids.get(p) for w in self.words.findall(plain) for p in self.parts(w))
+        words = [plain] if plain.isalpha() else self.words.findall(plain)
+        ids = [self.ids.get(p) for w in words for p in self.parts(w)]
         return "".join([f" {i}" for i in ids if i is not None])
 
-    def encode(self, text: str | None) -> str:
-        """The ids in decimal, each after a space."""
+    def encode(self, text: str | None) -> list[str]:
+        """The ids piece by piece, in decimal, each after a space."""
         if not text:
-            return ""
+            return []
         if self.added and self.added.search(text):
-            return "".join([f" {self.ids[s]}" if i % 2 else self.encode(s) for i, s in enumerate(self.added.split(text))])
-        return "".join(map(self.piece, text.split(" ")))
+            return [p for i, s in enumerate(self.added.split(text)) for p in ([f" {self.ids[s]}"] if i % 2 else self.encode(s))]
+        return list(map(self.piece, text.split(" ")))
 
-    def decode(self, ids: list[int]) -> str:
-        """The parts joined by spaces, as files without a decoder are read."""
-        return " ".join(map(self.names.__getitem__, ids))
+    def _name_of(self, ids: str) -> str:
+        return "".join([f" {self.names[int(i)]}" for i in ids.split()])
+
+    def decode(self, pieces: list[str]) -> str:
+        """The parts of all ids joined by spaces, as files without a decoder are read."""
+        return "".join(map(self.name_of, pieces))[1:]
 
 
 @lru_cache(maxsize=2)
@@ -122,12 +127,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(tokenizer_file)
-        names = {str(i): t for i, t in bpe.names.items()}
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                ids = [bpe.encode(t.as_py())[1:] for t in part.column("text")]
-                decoded = [" ".join(map(names.__getitem__, i.split())) for i in ids]
+                encoded = [bpe.encode(t.as_py()) for t in part.column("text")]
+                ids, decoded = ["".join(e)[1:] for e in encoded], [bpe.decode(e) for e in encoded]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                                                  ["doc_id", "ids", "decoded"])
 

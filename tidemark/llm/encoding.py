@@ -10,7 +10,7 @@ library's BPE model.  The ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -32,7 +32,8 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(moved)}
 
 
-CACHED = 600_000
+CACHED_PIECES = 1_000_000
+CACHED_WORDS = 200_000
 CACHED_CHARS = 40
 
 
@@ -40,16 +41,16 @@ class _Irregular(Exception):
     """A run of white space that has to be split as a whole."""
 
 
-class _Cache(dict):
+class Cache(dict):
     """Values by key from ``make``.  A full cache keeps what it has: frequent keys come first."""
 
-    def __init__(self, make) -> None:
+    def __init__(self, make: Callable[[str], object], size: int) -> None:
         super().__init__()
-        self.make = make
+        self.make, self.size = make, size
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, key: str) -> object:
         value = self.make(key)
-        if len(self) < CACHED and len(key) <= CACHED_CHARS:
+        if len(self) < self.size and len(key) <= CACHED_CHARS:
             self[key] = value
         return value
 
@@ -63,8 +64,8 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.letters = self.tokenizer.model, byte_letters()
-        self.word = _Cache(self._word).__getitem__
-        self.after_space = _Cache(self._after_space).__getitem__
+        self.word = Cache(self._word, CACHED_WORDS).__getitem__
+        self.after_space = Cache(self._after_space, CACHED_PIECES).__getitem__
 
     def _word(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(self.letters)
@@ -78,6 +79,8 @@ class TextEncoder:
             raise _Irregular
         if piece.isalpha():  # one word, as most new pieces are
             return self._word(" " + piece)
+        if piece[:-1].isalpha() and piece[-1] in ".,":
+            return self._word(" " + piece[:-1]) + self.word(piece[-1])
         return self._words(" " + piece)
 
     def encode(self, text: str | None) -> bytes:

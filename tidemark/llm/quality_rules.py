@@ -173,3 +173,13 @@ def verdict(rules: list[Rule]) -> Column:
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with their statistics and ``kept``, the learned verdict."""
     return text_statistics(docs).withColumn("kept", verdict(learn_rules(labelled_sample(docs, labels))))
+
+
+def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the learned rules keep, with their statistics.
+
+    The row number, never negative, ties the filter to the computed statistics:
+    Spark would otherwise copy their expressions into it once for every condition.
+    """
+    judged = judge_documents(docs, labels)
+    return judged.withColumn("kept", F.col("kept") & (F.monotonically_increasing_id() >= 0)).where("kept")
