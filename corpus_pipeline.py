@@ -35,7 +35,7 @@ def _apply(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataF
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that rules learned from the labels reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _apply(docs, lambda d: quality_rules.judge_documents(d, labels).where("kept"))
+    return _apply(docs, lambda d: quality_rules.drop_rejected(d, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
