@@ -116,7 +116,8 @@ def test_rules_on_held_out_documents(spark, data_dir):
          .groupBy("quality", "kept").agg(F.count("*").alias("n")).collect()}
     assert n[1, True] >= 0.97 * (n[1, True] + n.get((1, False), 0))
     assert n[0, False] >= 0.6 * (n[0, False] + n.get((0, True), 0))
-    assert quality_rules.drop_rejected(docs, labels.where("doc_id % 2 = 0")).count() == judged.where("kept").count()
+    assert quality_rules.drop_rejected(docs, labels.where("doc_id % 2 = 0")).count() == (
+        {r.kept: r.n for r in judged.groupBy("kept").agg(F.count("*").alias("n")).collect()}[True])
 
 
 def test_fingerprints_of_edits(spark, docs):
