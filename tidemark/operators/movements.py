@@ -66,7 +66,7 @@ def transaction_deltas(
     deltas = scanned.select(*out, F.col(key).alias("account_id"))
     flags = [F.when(F.coalesce(F.col(m.delta) != 0, F.lit(False)), 1).otherwise(0).cast("int").alias(m.flag)
              for m in measures]
-    # contract column order: ts, card, save, c, b, account_id
+    # column order: ts, card, save, c, b, account_id
     return deltas.select("ts", *[m.delta for m in measures], *flags, "account_id")
 
 
