@@ -41,16 +41,21 @@ def ts_to_ms(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(1000)).cast("long")
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(c, F.lit(" \t\n\r\f\v\u0085\u00a0\u2028\u2029\u3000"))
+
+
 def normalized_status(c: Column | str) -> Column:
     """Status text trimmed of surrounding white space and upper-cased."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.trim(col))
+    return F.upper(trimmed(col))
 
 
 def email_key(c: Column | str) -> Column:
     """Email trimmed and lower-cased; null when nothing remains."""
     col = F.col(c) if isinstance(c, str) else c
-    v = F.lower(F.trim(col))
+    v = F.lower(trimmed(col))
     return F.when(F.length(v) > 0, v)
 
 
@@ -59,14 +64,3 @@ def phone_key(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     digits = F.regexp_replace(col, r"[^0-9]", "")
     return F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))
-
-
-def payload_has_value(struct_col: str, fields: list[str]) -> Column:
-    """True when the struct is non-null and at least one of its fields is non-null."""
-    if not fields:
-        return F.lit(False)
-    return F.coalesce(
-        F.greatest(*[F.col(struct_col).getField(f).isNotNull() for f in fields]) if len(fields) > 1
-        else F.col(struct_col).getField(fields[0]).isNotNull(),
-        F.lit(False),
-    )

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
-    DAY_MS, TSE_TYPE, date_to_ms, ms_to_date, ms_to_month, normalized_status, open_end,
+    DAY_MS, TSE_TYPE, date_to_ms, ms_to_date, ms_to_month, normalized_status, open_end, ts_to_ms,
 )
+from tidemark.functions.payload import payload_fields
 from tidemark.operators.history import current_state, state_as_of, timed_versions
 from tidemark.operators.scan import ordered_scan
 from tidemark.operators.temporal import event_timeline, interval_join
 from tidemark.plans.bank import (
     ACCOUNT_COLUMNS, account_history, bank_histories, card_history, savings_account_history, widen_with_links,
 )
+from tidemark.sources.changelog import read_log
 
 MID_2024 = 1719792000000        # 2024-07-01T00:00:00Z
 END_2024_MS = 1735689599999     # last millisecond of 2024
@@ -290,3 +292,49 @@ def account_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("n_versions"), F.lit(0)).alias("n_versions"),
         F.coalesce(F.col("__nc"), F.lit(0)).alias("n_cards_linked"),
     )
+
+
+def _month_number(ms: Column) -> Column:
+    """Months since January of year 0."""
+    day = ms_to_date(ms)
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def month_end_restatements(spark: SparkSession, root: str, last_month: dt.date | None = None) -> DataFrame:
+    """Month-end balances that rows arriving after the month's end have changed.
+
+    A row counts for every month end from its event's month on, and for the
+    balance as reported from its arrival's month on.  So each savings account
+    needs one state per month in which something was added, and a running
+    maximum over those gives all month ends at once.  The last month is that of
+    the latest event unless given.
+    """
+    log = read_log(spark, root, "savings_accounts")
+    balance = next(f for f in payload_fields(log.schema) if f.name == "balance").event_value("data", "set")
+    events = log.select("id", "ts", _month_number(F.col("ts")).alias("event_month"),
+                        _month_number(ts_to_ms("arrived_at")).alias("arrival_month"), balance.alias("balance"))
+    if last_month is None:
+        last = events.agg(F.max("event_month")).first()[0]
+    else:
+        last = last_month.year * 12 + last_month.month - 1
+    first = F.coalesce("event_month", F.lit(0))  # events without time come before all others
+    states = []
+    for name, month in (("restated", first), ("reported", F.greatest(first, F.col("arrival_month")))):
+        states.append(events.select("id", F.lit(name).alias("kind"), month.alias("month"), "ts", "balance"))
+    of = lambda kind, value: F.max(F.when(F.col("kind") == kind, value))
+    latest = F.when(F.col("balance").isNotNull(), F.struct("ts", "balance"))
+    kinds = ("restated", "reported")
+    added = states[0].unionByName(states[1]).where(F.col("month") <= F.lit(last)).groupBy("id", "month").agg(
+        *[of(k, latest).alias(k) for k in kinds], *[of(k, F.col("ts").isNotNull()).alias(f"{k}_timed") for k in kinds])
+    by_month = Window.partitionBy("id").orderBy("month")
+    so_far = lambda c: F.max(c).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.coalesce(F.lead("month").over(by_month) - 1, F.lit(last))
+    known = added.select("id", "month", until.alias("until"), *[
+        F.when(so_far(f"{k}_timed"), so_far(k)["balance"]).alias(f"{k}_balance") for k in kinds])
+    changed = known.where(~F.col("restated_balance").eqNullSafe(F.col("reported_balance")))
+    months = changed.withColumn("month", F.explode(F.sequence("month", "until")))
+    amount = lambda c: F.coalesce(c, F.lit(0))
+    return months.select(
+        "id", F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"),
+        "reported_balance", "restated_balance",
+        (amount("restated_balance") - amount("reported_balance")).alias("correction"))

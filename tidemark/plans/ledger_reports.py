@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import DAY_MS, email_key, ms_to_date, ms_to_month
+from tidemark.functions.columns import DAY_MS, email_key, ms_to_date, ms_to_month, trimmed
 from tidemark.operators.history import timed_versions
 from tidemark.operators.scan import ordered_scan
+from tidemark.operators.temporal import interval_join
 from tidemark.plans.bank import (
     bank_histories, joined_history_per_account_from, ledger_from_histories, transaction_deltas,
     transaction_ledger,
@@ -189,3 +190,23 @@ def ledger_2024_from(accounts: DataFrame, cards: DataFrame, savings: DataFrame)
 
 def timed_account_versions(spark: SparkSession, root: str) -> DataFrame:
     return timed_versions(bank_histories(spark, root)[0])
+
+
+def contact_change_outflows(spark: SparkSession, root: str, window_ms: int = DAY_MS) -> DataFrame:
+    """Changes of an account's email or phone number that money leaving within ``window_ms`` followed."""
+    accounts, cards, savings = bank_histories(spark, root)
+    versions = ordered_scan(timed_versions(accounts).select("id", "tsb", "account_id", "email", "phone_number"),
+                            keys=["id"], order=["tsb"], lag={"__email": "email", "__phone": "phone_number"})
+    email = lambda c: F.lower(trimmed(F.col(c)))
+    phone = lambda c: F.substring(F.regexp_replace(c, "[^0-9]", ""), -10, 10)
+    changes = versions.select(
+        "id", F.col("tsb").alias("changed_ts"), "account_id",
+        F.coalesce(email("email") != email("__email"), F.lit(False)).alias("email_changed"),
+        F.coalesce(phone("phone_number") != phone("__phone"), F.lit(False)).alias("phone_changed"),
+    ).where("email_changed or phone_changed").withColumns(
+        {"__from": F.col("changed_ts") + 1, "__to": F.col("changed_ts") + window_ms})
+    outflows = ledger_from_histories(accounts, cards, savings).where("amount < 0").select(
+        F.col("account_id").alias("__account"), "ts", "amount")
+    return interval_join(outflows, changes, "ts", "__from", "__to", keys=[("__account", "account_id")]).groupBy(
+        "id", "changed_ts", "account_id", "email_changed", "phone_changed").agg(
+        F.count("*").alias("n_outflows"), F.sum("amount").cast("long").alias("total_outflow"))

@@ -7,7 +7,6 @@ partial initial image and ``set`` a patch.  A null field means "not sent".
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,33 +109,3 @@ def read_log(spark: SparkSession, root: str, entity: str, declared: bool = True)
         return reader.parquet(path)
     except Exception as exc:  # the reader reports a bare path; name the entity
         raise FileNotFoundError(f"change log '{entity}' cannot be read from {path}: {exc}") from exc
-
-
-def read_changelog_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a directory of multi-line JSON documents (one event object or one
-    JSON array of events per file) as a change log.
-
-    Without ``schema`` Spark infers one nested schema over all files; passing
-    the entity's declared schema avoids the inference pass and type drift.
-    """
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(f"change log directory {path} does not exist")
-    reader = spark.read.option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def load_entities(spark: SparkSession, root: str, names: list[str] | None = None, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Load one log per entity from ``root`` and register each as a temporary
-    view under the entity's name, so SQL can refer to it."""
-    logs = {}
-    for name in names or list(BANK_ENTITIES):
-        if fmt == "json":
-            spec = BANK_ENTITIES.get(name)
-            df = read_changelog_json(spark, f"{root.rstrip('/')}/{name}", spec.schema if spec else None)
-        else:
-            df = read_log(spark, root, name)
-        df.createOrReplaceTempView(name)
-        logs[name] = df
-    return logs
