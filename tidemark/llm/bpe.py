@@ -50,6 +50,7 @@ class WordBpe:
         split = next(p for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.piece = Cache(self._piece, CACHED_PIECES // 2).__getitem__
+        self.word = Cache(self._word, CACHED_PIECES // 2).__getitem__
         self.name_of = Cache(self._name_of, CACHED_PIECES // 2).__getitem__
 
     def parts(self, word: str) -> list[str]:
@@ -96,8 +97,12 @@ class WordBpe:
     def _piece(self, piece: str) -> str:
         # Letter by letter: the lower case of a capital sigma doesn't depend on its place here.
         plain = piece.lower() if piece.isascii() else normalize("NFC", piece).replace("Σ", "σ").lower()
-        words = [plain] if plain.isalpha() else self.words.findall(plain)
-        ids = [self.ids.get(p) for w in words for p in self.parts(w)]
+        if plain.isalpha():
+            return self.word(plain)
+        return "".join(map(self.word, self.words.findall(plain)))
+
+    def _word(self, word: str) -> str:
+        ids = map(self.ids.get, self.parts(word))
         return "".join([f" {i}" for i in ids if i is not None])
 
     def encode(self, text: str | None) -> list[str]:
