@@ -16,6 +16,8 @@ Every function takes the folder holding the logs (``<root>/<entity>.parquet``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tidemark.operators.history import entity_history, timed_versions
 from tidemark.operators.scan import ordered_scan
 from tidemark.operators.movements import transaction_counts, transaction_deltas, transaction_ledger
 from tidemark.operators.temporal import event_timeline, interval_join, version_change_points
-from tidemark.session import shared_dir
+from tidemark.session import checkpointed
 from tidemark.sources.changelog import read_log
 
 ACCOUNT_COLUMNS = ["id", "name", "address", "phone_number", "email", "account_id", "card_id", "savings_account_id"]
@@ -44,6 +46,8 @@ SAVINGS_COLUMNS = [
     ("balance", "balance"),
 ]
 JOINED_COLUMNS = ["ts", *ACCOUNT_COLUMNS, *[j for _, j in CARD_COLUMNS], *[j for _, j in SAVINGS_COLUMNS]]
+# The history columns that movements depend on.
+MOVEMENT_COLUMNS = ("id", "tsb", "tse", "account_id", "card_id", "savings_account_id", "credit_used", "balance")
 
 
 def history_of(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -62,29 +66,29 @@ def savings_account_history(spark: SparkSession, root: str) -> DataFrame:
     return history_of(spark, root, "savings_accounts")
 
 
-def bank_histories(spark: SparkSession, root: str, materialize: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three histories.  Jobs that read them several times materialise
-    them once as reliable checkpoints in the shared folder, which also cuts
-    their lineage so a lost executor does not recompute the logs."""
+def bank_histories(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three histories, or those of their ``columns`` that a job needs.
+
+    Jobs read them several times, so they are written once as reliable
+    checkpoints in the shared folder.  That also cuts their lineage, so a lost
+    executor does not recompute the logs."""
     hs = (account_history(spark, root), card_history(spark, root), savings_account_history(spark, root))
-    if materialize:
-        shared_dir(spark)
-        hs = tuple(h.checkpoint(eager=True) for h in hs)
-    return hs
+    return tuple(checkpointed(h.select(*[c for c in h.columns if columns is None or c in columns])) for h in hs)
 
 
 def widen_with_links(rows: DataFrame, cards: DataFrame, savings: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Attach to each ``(ts, account fields)`` row the card and savings versions
     valid at ``ts`` whose business key equals the account's link; nulls when
-    none, one row per combination when several objects share a key."""
-    c = cards.select(*[F.col(s).alias(t) for s, t in CARD_COLUMNS],
+    none, one row per combination when several objects share a key.  Columns
+    that the histories lack are left out."""
+    c = cards.select(*[F.col(s).alias(t) for s, t in CARD_COLUMNS if s in cards.columns],
                      F.col("tsb").alias("__c_tsb"), F.col("tse").alias("__c_tse"))
-    s = savings.select(*[F.col(a).alias(b) for a, b in SAVINGS_COLUMNS],
+    s = savings.select(*[F.col(a).alias(b) for a, b in SAVINGS_COLUMNS if a in savings.columns],
                        F.col("tsb").alias("__s_tsb"), F.col("tse").alias("__s_tse"))
     out = interval_join(rows, c, "ts", "__c_tsb", "__c_tse", keys=[("card_id", "matched_card_id")], how="left")
     out = interval_join(out, s, "ts", "__s_tsb", "__s_tse",
                         keys=[("savings_account_id", "matched_savings_account_id")], how="left")
-    return out.select(*JOINED_COLUMNS, *keep)
+    return out.select(*[c for c in JOINED_COLUMNS if c in out.columns], *keep)
 
 
 def key_exit_points(link_history: DataFrame, key: str) -> DataFrame:
@@ -148,8 +152,8 @@ def joined_history_per_account_from(accounts: DataFrame, cards: DataFrame, savin
                                     with_key_exits: bool = False) -> DataFrame:
     pairs = account_instants(accounts, cards, savings, with_key_exits)
     av = timed_versions(accounts).select(
-        F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), *[c for c in ACCOUNT_COLUMNS])
-    rows = pairs.join(av, ["__aid", "__a_tsb"]).select("ts", *ACCOUNT_COLUMNS)
+        F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), *[c for c in ACCOUNT_COLUMNS if c in accounts.columns])
+    rows = pairs.join(av, ["__aid", "__a_tsb"]).drop("__aid", "__a_tsb")
     return widen_with_links(rows, cards, savings)
 
 
@@ -175,19 +179,20 @@ def change_point_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFram
 
 
 def transaction_counts_of(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_counts(change_point_deltas(*bank_histories(spark, root)))
+    return transaction_counts(change_point_deltas(*bank_histories(spark, root, MOVEMENT_COLUMNS)))
 
 
 def transaction_ledger_of(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_ledger(change_point_deltas(*bank_histories(spark, root)))
+    return transaction_ledger(change_point_deltas(*bank_histories(spark, root, MOVEMENT_COLUMNS)))
 
 
 def ledger_per_account_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_ledger(transaction_deltas(joined_history_per_account(spark, root)))
+    return ledger_from_histories(*bank_histories(spark, root, MOVEMENT_COLUMNS))
 
 
 def counts_per_account_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_counts(transaction_deltas(joined_history_per_account(spark, root)))
+    histories = bank_histories(spark, root, MOVEMENT_COLUMNS)
+    return transaction_counts(transaction_deltas(joined_history_per_account_from(*histories)))
 
 
 def ledger_from_histories(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
