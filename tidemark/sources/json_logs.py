@@ -6,7 +6,8 @@ number, while text in a numeric field is not a number at all.
 
 Defined cases: absent keys are null; keys without a declared or inferred field are
 ignored; an empty file or array has no event; a file that holds anything else
-gives one row whose columns are all null, so that it is seen.
+gives one row whose columns are all null, so that it is seen.  A file over 16 MiB
+that cannot be parsed stops the job.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tidemark.sources.changelog import BANK_ENTITIES
 
 _INTEGERS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _PAYLOADS = ("data", "set")
+LARGE_FILE = 16 << 20
 
 
 def _kind(value: Column) -> Column:
@@ -48,7 +50,9 @@ def _events(spark: SparkSession, root: str, entity: str) -> DataFrame:
         files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     except AnalysisException as exc:
         raise FileNotFoundError(f"change log '{entity}' cannot be read from {path}: {exc}") from exc
-    parsed = files.where(F.btrim("value", F.lit(" \t\r\n")) != "").select(F.try_parse_json("value").alias("file"))
+    # A file too large for one VARIANT value is an error, not a malformed file.
+    parsed = files.where(F.btrim("value", F.lit(" \t\r\n")) != "").select(
+        F.when(F.octet_length("value") > LARGE_FILE, F.parse_json("value")).otherwise(F.try_parse_json("value")).alias("file"))
     kind = F.schema_of_variant("file")
     found = parsed.select(F.when(kind.startswith("OBJECT"), F.array("file")).when(
         kind.startswith("ARRAY"), F.try_variant_get("file", "$", "array<variant>")).alias("events"))
