@@ -67,11 +67,12 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``tokens``.
 
-    Only the totals of the ranges, one row for each file, are summed in order.
+    Only the totals of the ranges are summed in order.  They are one row for each
+    range that was written, so they are broadcast and no token list is shuffled.
     """
     store = spark.read.schema(STORE_SCHEMA).parquet(path)
     before = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     ranges = store.groupBy("range_id").agg(F.sum("n_tokens").alias("total")).select(
         "range_id", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return store.join(ranges, "range_id").select(
+    return store.join(F.broadcast(ranges), "range_id").select(
         "doc_id", (F.col("base") + F.col("range_start")).alias("start"), "n_tokens", "tokens")
