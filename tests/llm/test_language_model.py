@@ -51,7 +51,8 @@ def corpus():
             words.append(last if rng.random() < 0.95 else f"Rare{rng.randint(0, 99)}É")
         return " ".join(words).replace("b", "B")
 
-    return [*enumerate([None, "", " \n", *[text(rng.randint(1, 120)) for _ in range(80)]]), (None, "a b"), (4, "a b")]
+    return [*enumerate([None, "", " \n", *[text(rng.randint(1, 120)) for _ in range(80)],
+                         *["x Y " * 60] * 20]), (None, "a b"), (4, "a b")]
 
 
 def tokens(text):

@@ -10,8 +10,9 @@ all of its tokens and returns sums for each document.
 Texts travel as compact arrays, one row for a block of documents and a shard.
 The number of shards follows the number of tokens, so a shard's size doesn't
 grow.  Words with more than one in ``HOT_SHARE`` tokens, of which there can be
-no more than ``HOT_SHARE``, are dealt out by their predecessor as well, and their
-counts are given to every shard.
+no more than ``HOT_SHARE``, are dealt out by their predecessor as well, and pairs
+of words that are as frequent by their block of documents.  The counts of both are
+given to every shard.
 
 Defined cases: a null or empty text is one end token; a null ``doc_id`` counts
 as an empty one when documents are split into training and held-out ones;
@@ -43,6 +44,7 @@ BLOCK_DOCS = 1 << 15
 
 END = xxhash.xxh64_intdigest(b"\n")  # white space is in no word
 _TRAIN = np.uint16(BLOCK_DOCS)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -77,6 +79,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def _contexts(words: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each word's predecessor; the end of one text stands before the next."""
+    before = np.concatenate([[np.uint64(END)], words[:-1]])
+    return (before * _MIX >> np.uint64(32)).astype(np.uint32)
+
+
+def _pairs(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return words ^ (contexts + np.uint64(1)) * _MIX
+
+
+def _frequent(counts: DataFrame, total: int) -> np.ndarray:
+    """Hashes, ascending, and counts of what has more than one in ``HOT_SHARE`` tokens: fewer than ``HOT_SHARE`` rows."""
+    rows = counts.where(F.col("n") * HOT_SHARE > total).collect()
+    return np.array(sorted((r.word & (1 << 64) - 1, r.n) for r in rows), np.uint64).reshape(-1, 2)
+
+
+def _find(frequent: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are frequent, and the places of those that are."""
+    at = np.searchsorted(frequent[:, 0], hashes)
+    found = at < len(frequent)
+    found[found] = frequent[at[found], 0] == hashes[found]
+    return found, at
+
+
 def score_documents(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (by single words, half a count added to each)
@@ -84,26 +110,32 @@ def score_documents(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     counts = checkpointed(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.where(F.col("n") * HOT_SHARE > total).collect()  # fewer than HOT_SHARE rows
-    hot = np.array(sorted((r.word & (1 << 64) - 1, r.n) for r in often), np.uint64).reshape(-1, 2)
+    hot = _frequent(counts, total)
     shards = max(1, math.ceil(1.25 * total / SHARD_TOKENS))
     space = total + 0.5 * (distinct + 1)
 
-    def hot_at(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(hot[:, 0], words)
-        found = at < len(hot)
-        found[found] = hot[at[found], 0] == words[found]
-        return found, at
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only pairs of two frequent words can be frequent."""
+        for ids, tokens in _blocks(batches):
+            words = np.concatenate(tokens)
+            often = _find(hot, words)[0]
+            often[1:] &= often[:-1].copy()
+            often &= np.repeat([not held_out(i) for i in ids], [len(t) for t in tokens])
+            pairs, n = np.unique(_pairs(words, _contexts(words))[often], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    hot_pairs = _frequent(texts.mapInArrow(count_pairs, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), total)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId() << 32, 0
         for ids, tokens in _blocks(batches):
             lengths = np.array([len(t) for t in tokens])
             words = np.concatenate(tokens)
-            before = np.concatenate([[np.uint64(END)], words[:-1]])  # the end of one text stands before the next
-            contexts = (before * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+            contexts = _contexts(words)
             owners = np.repeat(np.arange(len(ids), dtype=np.uint16) | np.array([0 if held_out(i) else _TRAIN for i in ids], np.uint16), lengths)
-            shard = (words + np.where(hot_at(words)[0], contexts, 0).astype(np.uint64)) % np.uint64(shards)
+            own_shard = np.uint64(xxhash.xxh32_intdigest(f"{task + number}"))
+            shard = (words + np.where(_find(hot, words)[0], contexts, 0).astype(np.uint64)) % np.uint64(shards)
+            shard[_find(hot_pairs, _pairs(words, contexts))[0]] = own_shard % np.uint64(shards)
             order = np.lexsort((words, shard))
             words, contexts, owners, shard = words[order], contexts[order], owners[order], shard[order]
             edges = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
@@ -130,9 +162,11 @@ def score_documents(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
         new_pair = new_word | np.concatenate([[True], c[1:] != c[:-1]])[:len(w)]
         pair, seen = np.flatnonzero(new_pair), np.concatenate([[0], np.cumsum(trained[order])])
         pair_count = np.diff(seen[np.append(pair, len(w))])
+        found, at = _find(hot_pairs, _pairs(w[pair], c[pair]))
+        pair_count[found] = hot_pairs[at[found], 1]
         word = np.flatnonzero(new_word)
         word_count = np.diff(seen[np.append(word, len(w))])
-        found, at = hot_at(w[word])
+        found, at = _find(hot, w[word])
         word_count[found] = hot[at[found], 1]
         of_word = np.cumsum(new_word)[pair] - 1
         expected = prior * (word_count[of_word] + 0.5) / space
