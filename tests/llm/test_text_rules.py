@@ -143,3 +143,19 @@ def test_fingerprints_add_up(spark):
         fingerprints.likeness(fp("\n".join(lines)), fp("\n".join(lines[:30]))).alias("near"),
         fingerprints.likeness(fp("\n".join(lines)), fp("something else")).alias("far")).first()
     assert row.any_order and row.inserted and row.deleted and row.counted and row.near > 0.3 > row.far
+
+
+def test_likeness_of_halves(spark):
+    """A text with half its words kept is told from an unrelated one, whatever its length and number of paragraphs."""
+    def words(name, n, line):
+        made = [f"{name}{i * 7919 % 100003:x}{'aesdnt'[i % 6]}" for i in range(n)]
+        return "\n".join(" ".join(made[i:i + line]) for i in range(0, n, line))
+
+    made = [(n, words("a", n, line), words("b", n, line)) for n, line in ((40, 40), (400, 400), (60_000, 6), (60_000, 60_000))]
+    made.append((0, "again " * 3000, "other " * 3000))
+    fp = lambda c: fingerprints.fingerprint(c)
+    half = F.concat(F.substr("a", F.lit(1), (F.length("a") / 2).cast("int")), F.substr("b", F.lit(1), (F.length("b") / 2).cast("int")))
+    rows = spark.createDataFrame(made, "n int, a string, b string").select(
+        "n", fingerprints.likeness(fp(F.col("a")), fp(half)).alias("near"),
+        fingerprints.likeness(fp(F.col("a")), fp(F.col("b"))).alias("far")).collect()
+    assert len(rows) == 5 and all(r.near > 0.1 > 2 * r.far for r in rows), rows

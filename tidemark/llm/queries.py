@@ -94,12 +94,12 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - cut), F.substr("next_text", F.lit(1), cut))
     made = docs.withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        *[fingerprints.fingerprint(F.col(c)).alias(f"{c}_fp") for c in ("text", "edited", "next_text")])
+        "fp", "next_fp", fingerprints.fingerprint(F.col("edited")).alias("edited_fp"))
     return made.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprints.to_hex(F.col("text_fp")).alias("fingerprint"),
+        "doc_id", "n_chars", "edited_sha256", fingerprints.to_hex(F.col("fp")).alias("fingerprint"),
         fingerprints.to_hex(F.col("edited_fp")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("text_fp"), F.col("edited_fp")).alias("near_edited"),
-        fingerprints.likeness(F.col("text_fp"), F.col("next_text_fp")).alias("near_next"))
+        fingerprints.likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
+        fingerprints.likeness(F.col("fp"), F.col("next_fp")).alias("near_next"))
 
 
 def word_bpe_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
