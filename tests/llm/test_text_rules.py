@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_tables import tables
-from tidemark.llm import fingerprints, pii, quality_rules, queries
+from tidemark.llm import fingerprints, license_scan, pii, quality_rules, queries
 
 CARD, IBAN, SECRET = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32", "0123456789abcdef" * 2
 TEXTS = [
@@ -82,6 +82,20 @@ def test_license_phrases(spark, docs):
     assert {r.doc_id: r.labels for r in rows}[5] == "cc-by,cc-by-nc,reserved"
 
 
+def test_license_versions_and_quotes(spark):
+    """A label with a version needs that version, and a quoted licence text more than its first words."""
+    granted = "Permission is hereby granted, free of charge, to any person"
+    texts = {
+        "Apache License, Version 1.1": "", "under the Apache License, Version 2.0": "apache-2.0", "Apache License 2.0": "apache-2.0",
+        "the apache license v2.0": "apache-2.0", "Mozilla Public License 1.1": "", "Mozilla Public License, v. 2.0": "mpl-2.0",
+        "Mozilla Public License Version 2.0": "mpl-2.0", "MIT License": "mit", "CC BY-NC 3.0": "cc-by-nc",
+        f"{granted} obtaining a copy": "mit", f"x {granted} receiving a copy": "mit", f"{granted} or organization obtaining a copy": "",
+    }
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(made).orderBy("doc_id").select(F.array_join("notices.label", ",").alias("labels")).collect()
+    assert dict(zip(texts, [r.labels for r in found])) == texts
+
+
 def test_personal_data(spark, docs):
     rows = queries.personal_data(spark, docs).collect()
     assert len(rows) == len(TEXTS) + 2
