@@ -82,6 +82,12 @@ def _columns(names: str, *values: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v) for v in values], names.split())
 
 
+def marks_by_text(placed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each text's repeated stretches, once for all rows with equal id and text, which share a key."""
+    return placed.join(repeated, "content").groupBy("key").agg(
+        F.collect_set(F.struct("first", "n", "nth")).alias("_marks"))
+
+
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """The documents without repeated passages, with ``n_words`` before and ``n_removed``."""
     spark = docs.sparkSession
@@ -124,8 +130,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_wor
     shared = cut_up.groupBy("hash").agg(F.count("*").alias("n"), F.max("once").alias("once")).where("n > 1 and once")
     parts = cut_up.where("once").join(shared, "hash", "left_semi").groupBy("content").agg(F.collect_set("nth").alias("nth"))
     repeated = kinds.where("seen > 1").select("content", F.lit(None).cast("array<long>").alias("nth")).unionByName(parts)
-    marks = placed.join(repeated, "content").groupBy("key").agg(
-        F.collect_list(F.struct("first", "n", "nth")).alias("_marks"))
+    marks = marks_by_text(placed, repeated)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
