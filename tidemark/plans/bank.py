@@ -170,10 +170,12 @@ def transaction_deltas_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_point_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
-    """The deltas of the global joined history that can be other than zero.
+    """The deltas of the global joined history at its accounts' change points.
 
-    Between an account's change points the global rows repeat the one before,
-    so their deltas are zero or null; only the change points are joined.
+    Between them the global rows of an account with one row an instant repeat the
+    one before, so their deltas are zero or null.  An ``account_id`` with several
+    rows an instant (a ``card_id`` shared by card objects, or a null ``account_id``)
+    can differ from row to row at every instant; such deltas are left out here.
     """
     return transaction_deltas(joined_history_per_account_from(accounts, cards, savings, with_key_exits=True))
 
