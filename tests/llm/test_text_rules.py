@@ -112,6 +112,16 @@ def test_masked_text(spark):
     assert [r.text for r in pii.mask_pii(made).orderBy("doc_id").collect()] == ["to <email>, <card>!", None, "clean"]
 
 
+def test_bank_accounts_before_other_capitals(spark):
+    """Made-up payment lines: what follows an account number doesn't hide it, nor does what stands before."""
+    at, be, es = "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES9121000418450200051332"
+    texts = {f"{at} BIC GIBAATWW": "<iban> BIC GIBAATWW", f"{be} EUR 50": "<iban> EUR 50", f"{es} 1234": "<iban> 1234",
+             f"{at} {be} {IBAN}": "<iban> <iban> <iban>", f"é🙂 DE12 3456 7890 {at} OK": "é🙂 DE12 3456 7890 <iban> OK",
+             f"{at[:-1]}2 BIC": f"{at[:-1]}2 BIC", f"{be}X": f"{be}X"}
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in pii.mask_pii(made).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_text_statistics(spark, docs):
     rows = queries.quality_verdicts(spark, docs).collect()
     assert len(rows) == len(TEXTS) + 2

@@ -57,13 +57,34 @@ def _octets(value: Column) -> Column:
 
 
 class Kind(NamedTuple):
-    """``base`` is the score without a word of ``context`` nearby; spans that score under 0.5 are dropped."""
+    """``base`` is the score without a word of ``context`` nearby; spans that score under 0.5 are dropped.
+
+    The span is the pattern's ``group``.  One that looks ahead of the match lets the
+    next proposal start within the span, in case this one isn't confirmed.
+    """
 
     name: str
     pattern: str
     confirm: Callable[[Column], Column]
     base: float
     context: str
+    group: int = 0
+
+
+# Countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban(length: int, countries: str) -> str:
+    """In groups of four and a rest, with or without spaces between them."""
+    fours, rest = divmod(length - 4, 4)
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -74,7 +95,8 @@ KINDS = [
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _luhn, 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(9, 15), 0.7,
          "phone|tel|call|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", _mod_97, 0.8, "iban|account|bank"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join(_iban(*c) for c in IBAN_COUNTRIES.items())})\b))[A-Z]{{2}}[0-9]{{2}}", _mod_97, 0.8,
+         "iban|account|bank", group=1),
     Kind("secret", r"\b[0-9A-Fa-f]{32,64}+\b", lambda v: v.rlike("[0-9]"), 0.3, "token|secret|key|passw"),
 ]
 
@@ -82,15 +104,19 @@ KINDS = [
 def _spans(text: Column, kind: Kind) -> Column:
     """The kind's confirmed spans in text order: lengths of matches and of what parts them add up to places."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    parts = [matches.alias("m"), F.slice(F.split(text, kind.pattern), 1, F.size(matches)).alias("gap")]
+    if kind.group:
+        parts.append(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)).alias("value"))
+    value = "value" if kind.group else "m"
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     placed = F.aggregate(
-        F.arrays_zip(matches.alias("m"), F.slice(F.split(text, kind.pattern), 1, F.size(matches)).alias("gap")),
+        F.arrays_zip(*parts),
         F.struct(F.lit(0).alias("at"), none.alias("out")),
         lambda a, x: F.struct(
             (a["at"] + F.length(x["gap"]) + F.length(x["m"])).alias("at"),
             F.array_append(a["out"], F.struct((a["at"] + F.length(x["gap"])).alias("start"),
-                                              (a["at"] + F.length(x["gap"]) + F.length(x["m"])).alias("end"),
-                                              x["m"].alias("value"))).alias("out")),
+                                              (a["at"] + F.length(x["gap"]) + F.length(x[value])).alias("end"),
+                                              x[value].alias("value"))).alias("out")),
         lambda a: a["out"])
 
     def scored(s: Column) -> Column:
