@@ -6,6 +6,7 @@ counts, positions and digests, so that results can be compared cheaply.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -13,8 +14,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
-from tidemark.llm import bpe, fingerprints, license_scan, lm_score, packing, pii, quality_rules, simhash, substring_dedup, token_store
+from tidemark.llm import bpe, centroids, decontaminate, fingerprints, license_scan, lm_score, packing, pii, quality_rules
+from tidemark.llm import simhash, substring_dedup, token_alignment, token_store
 from tidemark.llm.text import split_words, whole_text
 from tidemark.session import new_work_dir
 
@@ -126,3 +129,29 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by word counts and by a bigram model, trained on four fifths of them."""
     return lm_score.score_documents(_documents(spark, sf_dir))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that stand in passages of benchmark items, and which items those are."""
+    found = decontaminate.find_passages(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding, with the squared distances summed by cluster and over all."""
+    rows, places = centroids.cluster_vectors(spark, spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(places)]
+    sums = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))  # a row a cluster
+    named = totals.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return rows.join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document, and how common its links are."""
+    aligned = token_alignment.align_tokenizers(
+        spark, _documents(spark, sf_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
