@@ -20,7 +20,7 @@ of their own; columns besides ``doc_id`` and ``text`` are ignored.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -34,14 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.encoding import Cache, TextEncoder
+from tidemark.llm.encoding import TextEncoder
 from tidemark.session import new_work_dir
 
 # A block numbers its documents in 16 bits.
 BLOCK_DOCUMENTS = 65_536
 BLOCK_CHARS = 32_000_000
 CHUNK_CHARS = 4_000_000
-CACHED_SEGMENTS = 200_000
+# Tokens of either kind in a group, multiplied, from which equal ones are counted first.
+LONG_GROUP = 1000
+SEGMENTS_PER_CALL = 5000
 PAIRS_PER_BATCH = 50_000
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -55,94 +57,128 @@ _RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
            "groups_sha256 string")
 
 
-class Segment(NamedTuple):
-    """The groups of a stretch of text, as text, and its pairs (``a << 24 | b``) with their links."""
+class Segments(NamedTuple):
+    """Aligned stretches of text.
 
-    groups: str
-    n_a: int
-    n_b: int
-    n_groups: int
-    pairs: tuple[int, ...]
-    links: tuple[int, ...]
+    ``totals`` has a row for each: tokens by both tokenizers, groups and links.  Its
+    ``n_pairs`` follow those of the one before in ``pairs`` (``a << 24 | b``) and
+    ``links``, repeats included.  Unsound stretches are not reproduced by the tokens.
+    """
+
+    groups: list[str]
+    totals: np.ndarray
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+    links: np.ndarray
+    sound: np.ndarray
 
 
 class _ByteEncoder(TextEncoder):
-    """Byte-level ids and lengths; special tokens are plain text."""
+    """Byte-level ids; special tokens are plain text."""
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
-        self.size = {i: len(t) for t, i in self.tokenizer.get_vocab().items()}  # a letter a byte
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a letter a byte
 
-    def ids(self, text: str) -> list[int]:
-        return np.frombuffer(self._words(text), "<u4").tolist()
+    def joined_ids(self, texts: list[str]) -> np.ndarray:
+        """A line break's id before those of each text."""
+        line = self._words("\n")
+        return np.frombuffer(line + line.join(map(self._words, texts)), "<u4").astype(np.int64)
 
 
 class _PieceEncoder:
-    """Ids of a sentencepiece model and the bytes each stands for."""
+    """Ids of a sentencepiece model, which must not join line breaks to anything."""
 
     def __init__(self, path: str) -> None:
         self.model = SentencePieceProcessor(model_file=path)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
-                      for i, p in enumerate(pieces)]
-        inner = regex.compile(f"[^{_SPACE}]([{_SPACE}])")
+        pieces = [self.model.id_to_piece(i).replace("▁", " ") for i in range(self.model.get_piece_size())]
+        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
+        self.sizes = np.array([len(b) for b in self.bytes])
+        if any("\n" in p for p in pieces):
+            raise ValueError(f"{path} has pieces that contain line breaks")
+        after_word = regex.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
         # white space that the model may join to what stands before it
-        self.joins = {m[1] for p in pieces for m in inner.finditer(p.replace("▁", " "), overlapped=True)}
-
-    def ids(self, text: str) -> list[int]:
-        return self.model.encode(text)
-
-    def ids_within(self, text: str) -> list[int]:
-        """Ids of text that starts with white space and follows a word, here a single letter."""
-        return self.model.encode("a" + text)[1:]
+        self.joins = {c for p in pieces for c in after_word.findall(p)}
 
+    def joined_ids(self, texts: list[str]) -> list[int]:
+        """A line break's id before those of each text."""
+        ids = []
+        for i in range(0, len(texts), SEGMENTS_PER_CALL):
+            ids += self.model.encode("\n" + "\n".join(texts[i:i + SEGMENTS_PER_CALL]))[1:]  # it puts a space first
+        return ids
 
-class _Unaligned(Exception):
-    """A text whose tokens don't give back its bytes."""
+    def spelled(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids))
 
 
 class Aligner:
-    """Aligns whole texts, in stretches between which neither tokenizer joins anything."""
+    """Aligns texts in stretches between which neither tokenizer joins anything."""
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
         self.a, self.b = _ByteEncoder(byte_file), _PieceEncoder(piece_file)
-        self.segment = Cache(self._segment, CACHED_SEGMENTS).__getitem__
-        self.whole = " " in self.b.joins
+        ids = range(max(len(self.a.sizes), len(self.b.sizes)))
+        self.shown = {end: np.array([f"{i}{end}" for i in ids], object) for end in ",|;"}
 
-    def segments(self, text: str) -> list[str]:
+    def cut(self, text: str) -> list[str]:
         """Words without the space before them where single spaces part them, else stretches with their white space."""
-        if self.whole or any(c in text for c in self.b.joins):
+        if any(c in text for c in self.b.joins):
             return [" " + text]
         return text.split(" ") if not _UNEVEN.search(" " + text) else _SEGMENTS.findall(" " + text)
 
-    def _segment(self, key: str) -> Segment:
-        text = key if _BLANK.match(key) else " " + key
-        return self.align(text, self.b.ids_within(text) if not self.b.joins.intersection(text) else self.b.ids(text[1:]))
-
-    def align(self, text: str, b_ids: list[int]) -> Segment:
-        a_ids, sizes, pieces = self.a.ids(text), self.a.size, self.b.bytes
-        if b"".join([pieces[i] for i in b_ids]) != text.encode():
-            raise _Unaligned
-        groups, linked, i, j = [], Counter(), 0, 0
-        while i < len(a_ids):
-            first_a, first_b, ahead = i, j, 0
-            while ahead or i == first_a:
-                if ahead <= 0:
-                    ahead += sizes[a_ids[i]]
-                    i += 1
-                if ahead > 0:
-                    ahead -= len(pieces[b_ids[j]])
-                    j += 1
-            of_a, of_b = a_ids[first_a:i], b_ids[first_b:j]
-            groups.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
-            if len(of_a) == len(of_b) == 1:
-                linked[of_a[0] << 24 | of_b[0]] += 1
-            else:
-                times_b = Counter(of_b).items()
-                for x, n in Counter(of_a).items():
-                    for y, m in times_b:
-                        linked[x << 24 | y] += n * m
-        return Segment(";".join(groups), len(a_ids), len(b_ids), len(groups), tuple(linked), tuple(linked.values()))
+    def align(self, segments: list[str]) -> Segments:
+        """Align segments as one text with line breaks between them."""
+        texts = [s if _BLANK.match(s) else " " + s for s in segments]
+        sound = np.ones(len(texts), bool)
+        b = self.b.joined_ids(texts)
+        if self.b.spelled(b) != ("\n" + "\n".join(texts)).encode():
+            sound[:] = [self.b.spelled(self.b.joined_ids([t])) == f"\n{t}".encode() for t in texts]
+            texts = [t if good else "" for t, good in zip(texts, sound)]
+            b = self.b.joined_ids(texts)
+        a, b = self.a.joined_ids(texts), np.array(b, np.int64)
+        a_ends, b_ends = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+
+        ends = np.zeros((2, a_ends[-1] + 1), bool)
+        ends[0, a_ends], ends[1, b_ends] = True, True
+        before = np.cumsum(ends[0] & ends[1])
+        of_a, of_b = before[a_ends - 1], before[b_ends - 1]  # each token's group
+        n_a, n_b = np.bincount(of_a), np.bincount(of_b)
+        first_a, first_b = np.concatenate([[0], np.cumsum(n_a)]), np.concatenate([[0], np.cumsum(n_b)])
+
+        sizes = np.array([len(t.encode()) + 1 for t in texts])
+        lines = before[np.cumsum(sizes) - sizes]  # the line breaks' groups
+        start, stop = lines + 1, np.append(lines[1:], len(n_a))
+        product = n_a * n_b
+        product[lines] = 0
+        n_links = np.concatenate([[0], np.cumsum(product)])
+        totals = np.stack([x[stop] - x[start] for x in (first_a, first_b, np.arange(len(n_a) + 1), n_links)], axis=1)
+
+        pieces = np.empty(len(a) + len(b), object)
+        last_a, last_b = np.diff(of_a, append=-1) != 0, np.diff(of_b, append=-1) != 0
+        pieces[np.arange(len(a)) + first_b[of_a]] = np.where(last_a, self.shown["|"][a], self.shown[","][a])
+        pieces[np.arange(len(b)) + first_a[of_b + 1]] = np.where(last_b, self.shown[";"][b], self.shown[","][b])
+        shown, both = pieces.tolist(), first_a + first_b
+        groups = ["".join(shown[i:j]) for i, j in zip(both[start].tolist(), both[stop].tolist())]
+        return Segments(groups, totals, *_pairs(a, b, of_a, first_a, first_b, product, lines), sound)
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, first_a: np.ndarray, first_b: np.ndarray, product: np.ndarray,
+           lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs for each segment, the pairs and their links."""
+    segment = np.searchsorted(lines, np.arange(len(product)), side="right") - 1
+    long = product > LONG_GROUP
+    n = np.where(long | (product == 0), 0, np.diff(first_b))[of_a]
+    index = np.repeat(first_b[of_a] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    pairs, owner = np.repeat(a, n) << 24 | b[index], np.repeat(segment[of_a], n)
+    links = np.ones(len(pairs), np.int64)
+    for g in np.flatnonzero(long):  # a long run of few ids
+        (ids_a, times_a), (ids_b, times_b) = (np.unique(x[f[g]:f[g + 1]], return_counts=True) for x, f in ((a, first_a), (b, first_b)))
+        pairs = np.append(pairs, np.add.outer(ids_a << 24, ids_b))
+        links = np.append(links, np.multiply.outer(times_a, times_b))
+        owner = np.append(owner, np.full(len(ids_a) * len(ids_b), segment[g]))
+    order = np.argsort(owner, kind="stable")
+    return np.bincount(owner, minlength=len(lines)), pairs[order], links[order]
 
 
 @lru_cache(maxsize=1)
@@ -166,75 +202,66 @@ def set_places(bitmap: bytes, width: int) -> np.ndarray:
 
 
 class _Chunk:
-    """Texts whose segments are counted together."""
+    """Texts whose distinct segments are aligned together."""
 
     def __init__(self) -> None:
-        self.number: dict[str, int] = {}
-        self.known: list[Segment] = []
+        self.number: defaultdict[str, int] = defaultdict()
+        self.number.default_factory = self.number.__len__  # a new segment gets the next number
         self.places: list[int] = []
         self.texts: list[list[int]] = []
 
-    def add(self, place: int, keys: list[str], segment: Callable[[str], Segment]) -> str:
-        """Number a text's segments and return its groups."""
-        number, known = self.number, self.known
-        for key in keys:
-            if key not in number:
-                known.append(segment(key))
-                number[key] = len(number)
-        ids = [number[k] for k in keys]
+    def add(self, place: int, segments: list[str]) -> None:
         self.places.append(place)
-        self.texts.append(ids)
-        return ";".join([known[i].groups for i in ids])
-
-    def totals(self) -> np.ndarray:
-        """For each text its tokens by both tokenizers, groups and links."""
-        of_segment = np.array([(s.n_a, s.n_b, s.n_groups, sum(s.links)) for s in self.known], np.int64)
-        firsts = np.cumsum([0] + [len(ids) for ids in self.texts[:-1]])
-        return np.add.reduceat(of_segment[np.concatenate(self.texts)], firsts)
-
-    def postings(self) -> Iterator[tuple[int, int, bytes]]:
-        """``(pair, plane, places)``: plane 0 has the pair's documents, plane k + 1 bit k of their further links."""
-        lengths = np.array([len(s.pairs) for s in self.known])
-        firsts = np.cumsum(lengths) - lengths
-        pairs = np.array([p for s in self.known for p in s.pairs], np.int64)
-        links = np.array([n for s in self.known for n in s.links], np.int64)
-        place = np.repeat(np.array(self.places, np.int64), [len(ids) for ids in self.texts])
-        used, times = np.unique(place * len(self.known) + np.concatenate(self.texts), return_counts=True)
-        place, segment = np.divmod(used, len(self.known))
-        n = lengths[segment]
-        index = np.repeat(firsts[segment] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        keys = pairs[index] << 16 | np.repeat(place, n)
-        order = np.argsort(keys, kind="stable")
-        keys, total = keys[order], (links[index] * np.repeat(times, n))[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=-1))
-        keys, further = keys[starts], np.add.reduceat(total, starts) - 1
-        for plane in range(int(further.max()).bit_length() + 1):
-            chosen = keys[further >> plane - 1 & 1 == 1] if plane else keys
-            pair, places = chosen >> 16, (chosen & 0xFFFF).astype("<u2").tobytes()
-            bounds = np.flatnonzero(np.diff(pair, prepend=-1, append=-1))
-            for p, i, j in zip(pair[bounds[:-1]].tolist(), (2 * bounds).tolist(), (2 * bounds[1:]).tolist()):
-                yield p, plane, places[i:j]
+        self.texts.append(list(map(self.number.__getitem__, segments)))
+
+    def align(self, aligner: Aligner) -> tuple[list[int], np.ndarray, list[str], Iterator[tuple[int, int, bytes]]]:
+        """Places of the aligned texts, their totals and digests, and the postings of their pairs."""
+        known = aligner.align(list(self.number))
+        if not known.sound.all():
+            kept = [i for i, ids in enumerate(self.texts) if known.sound[ids].all()]
+            self.places, self.texts = [self.places[i] for i in kept], [self.texts[i] for i in kept]
+        if not self.texts:
+            return [], np.zeros((0, 4), np.int64), [], iter(())
+        digests = [hashlib.sha256("".join([known.groups[i] for i in ids])[:-1].encode()).hexdigest() for ids in self.texts]
+        used, lengths = np.concatenate(self.texts), np.array([len(ids) for ids in self.texts])
+        totals = np.add.reduceat(known.totals[used], np.cumsum(lengths) - lengths)
+        return self.places, totals, digests, _postings(known, np.repeat(np.array(self.places, np.int64), lengths), used)
+
+
+def _postings(known: Segments, place: np.ndarray, segment: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """``(pair, plane, places)``: plane 0 has the pair's documents, plane k + 1 bit k of their further links."""
+    firsts = np.cumsum(known.n_pairs) - known.n_pairs
+    used, times = np.unique(place * len(firsts) + segment, return_counts=True)
+    place, segment = np.divmod(used, len(firsts))
+    n = known.n_pairs[segment]
+    index = np.repeat(firsts[segment] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    keys = known.pairs[index] << 16 | np.repeat(place, n)
+    order = np.argsort(keys, kind="stable")
+    keys, total = keys[order], (known.links[index] * np.repeat(times, n))[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys, further = keys[starts], np.add.reduceat(total, starts) - 1
+    for plane in range(int(further.max()).bit_length() + 1):
+        chosen = keys[further >> plane - 1 & 1 == 1] if plane else keys
+        pair, places = chosen >> 16, (chosen & 0xFFFF).astype("<u2").tobytes()
+        bounds = np.flatnonzero(np.diff(pair, prepend=-1, append=-1))
+        for p, i, j in zip(pair[bounds[:-1]].tolist(), (2 * bounds).tolist(), (2 * bounds[1:]).tolist()):
+            yield p, plane, places[i:j]
 
 
 class _Block:
     """Documents numbered from 0 and the postings of their pairs."""
 
-    def __init__(self, number: int, most_documents: int, most_chunk_chars: int) -> None:
-        self.number, self.chars, self.chunk_chars = number, 0, 0
+    def __init__(self, aligner: Aligner, number: int, most_documents: int, most_chunk_chars: int) -> None:
+        self.aligner, self.number, self.chars, self.chunk_chars = aligner, number, 0, 0
         self.most_documents, self.most_chunk_chars = most_documents, most_chunk_chars
         self.doc_ids, self.digests, self.totals = [], [], np.zeros((most_documents, 4), np.int64)
         self.chunk, self.maps = _Chunk(), {}
 
-    def add(self, doc_id: int | None, text: str, align: Aligner) -> None:
-        digest = ""
+    def add(self, doc_id: int | None, text: str) -> None:
         if text:
-            try:
-                groups = self.chunk.add(len(self.doc_ids), align.segments(text), align.segment)
-                digest = hashlib.sha256(groups.encode()).hexdigest()
-            except _Unaligned:
-                pass
+            self.chunk.add(len(self.doc_ids), self.aligner.cut(text))
         self.doc_ids.append(doc_id)
-        self.digests.append(digest)
+        self.digests.append("")
         self.chars += len(text)
         self.chunk_chars += len(text)
         if self.chunk_chars > self.most_chunk_chars:
@@ -243,8 +270,11 @@ class _Block:
     def merge(self) -> None:
         """OR the chunk's bitmaps into the block's: its places follow all earlier ones."""
         if self.chunk.texts:
-            self.totals[self.chunk.places] = self.chunk.totals()
-            for pair, plane, places in self.chunk.postings():
+            at, totals, digests, postings = self.chunk.align(self.aligner)
+            self.totals[at] = totals
+            for i, digest in zip(at, digests):
+                self.digests[i] = digest
+            for pair, plane, places in postings:
                 key = pair << 6 | plane
                 self.maps[key] = self.maps.get(key, b"") + places
         self.chunk, self.chunk_chars = _Chunk(), 0
@@ -295,13 +325,13 @@ def write_index(docs: DataFrame, path: str, byte_file: str, piece_file: str, blo
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, number = aligner(byte_file, piece_file), TaskContext.get().partitionId() << 32
-        block = _Block(number, block_documents, chunk_chars)
+        block = _Block(align, number, block_documents, chunk_chars)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                block.add(doc_id, text.as_py() or "", align)
+                block.add(doc_id, text.as_py() or "")
                 if block.full():
                     yield from block.batches(schema)
-                    block = _Block(block.number + 1, block_documents, chunk_chars)
+                    block = _Block(align, block.number + 1, block_documents, chunk_chars)
         yield from block.batches(schema)
 
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, _INDEX).write.parquet(path)
