@@ -10,13 +10,13 @@ savings account reports the difference between the two as one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import DEFAULT_ROWS_PER_SLICE, ordered_scan
-from tidemark.session import shared_dir
+from tidemark.operators.scan import DEFAULT_ROWS_PER_SLICE, counted_scan
 
 
 @dataclass(frozen=True)
@@ -39,35 +39,26 @@ def transaction_deltas(
     time: str = "ts",
     measures: tuple[Measure, ...] = BANK_MEASURES,
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
-    materialize: bool = True,
+    most_rows: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Signed deltas and change flags for every joined row: ``ts, card, save, c, b, account_id``.
 
     Null keys form one group.  Rows of one key tied on time are ordered
-    arbitrarily.
+    arbitrarily.  ``most_rows`` bounds the rows of a key, if known, and ``keep``
+    names further columns of the result.
     """
-    # The scan reads its input more than once (hot-key plan, window, carry);
-    # materialise the few columns it needs so the joined rows are built once.
-    narrow = joined.select(time, key, *[m.column for m in measures])
-    if materialize:
-        shared_dir(narrow.sparkSession)
-        narrow = narrow.checkpoint(eager=True)
-    scanned = ordered_scan(
-        narrow,
-        keys=[key],
-        order=[time],
-        lag={f"__prev_{m.column}": m.column for m in measures},
-        rows_per_slice=rows_per_slice,
-    )
+    narrow = joined.select(time, key, *dict.fromkeys([*[m.column for m in measures], *keep]))
+    scanned = counted_scan(narrow, [key], most_rows, rows_per_slice, order=[time], lag={f"__prev_{m.column}": m.column for m in measures})
     out = [F.col(time).alias("ts")]
     for m in measures:
         prev, cur = F.col(f"__prev_{m.column}"), F.col(m.column)
         out.append((prev - cur if m.liability else cur - prev).alias(m.delta))
-    deltas = scanned.select(*out, F.col(key).alias("account_id"))
+    deltas = scanned.select(*out, F.col(key).alias("account_id"), *keep)
     flags = [F.when(F.coalesce(F.col(m.delta) != 0, F.lit(False)), 1).otherwise(0).cast("int").alias(m.flag)
              for m in measures]
     # column order: ts, card, save, c, b, account_id
-    return deltas.select("ts", *[m.delta for m in measures], *flags, "account_id")
+    return deltas.select("ts", *[m.delta for m in measures], *flags, "account_id", *keep)
 
 
 def transaction_counts(deltas: DataFrame, measures: tuple[Measure, ...] = BANK_MEASURES) -> DataFrame:

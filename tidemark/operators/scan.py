@@ -32,6 +32,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
+
+from tidemark.session import stored
 
 # Rows one task handles for a single key before the key is cut into slices.
 DEFAULT_ROWS_PER_SLICE = 1_000_000
@@ -110,6 +113,12 @@ def _plus_carry(local: str, carry: str) -> Column:
     return F.when(F.col(carry).isNull(), F.col(local)).otherwise(F.coalesce(F.col(local), F.lit(0)) + F.col(carry))
 
 
+def _frame(w: WindowSpec, peers: bool) -> WindowSpec:
+    """All rows up to this one, tied ones included with ``peers``."""
+    between = w.rangeBetween if peers else w.rowsBetween
+    return between(Window.unboundedPreceding, Window.currentRow)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -120,6 +129,7 @@ def ordered_scan(
     cumsum: Mapping[str, str] | None = None,
     peers: bool = False,
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Per-key prefix operations in ``order`` (ascending, nulls first).
 
@@ -133,21 +143,28 @@ def ordered_scan(
               frame as ``fill`` (nulls add nothing).
 
     Null keys form one group.  The first ``order`` column must be numeric; it
-    is used to cut hot keys into slices.
+    is used to cut hot keys into slices.  A caller that has counted its keys passes
+    ``most_rows``, the rows of the largest: where one slice holds them, none is looked for.
     """
     fill, lead, lag, cumsum = dict(fill or {}), dict(lead or {}), dict(lag or {}), dict(cumsum or {})
+    outs = set(fill) | set(lead) | set(lag) | set(cumsum)
     base_cols = df.columns
+    if most_rows is not None and most_rows <= rows_per_slice:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        frame = _frame(w, peers)
+        return df.select(
+            *[c for c in base_cols if c not in outs],
+            *[F.last(src, ignorenulls=True).over(frame).alias(o) for o, src in fill.items()],
+            *[F.lead(src).over(w).alias(o) for o, src in lead.items()],
+            *[F.lag(src).over(w).alias(o) for o, src in lag.items()],
+            *[F.sum(src).over(frame).alias(o) for o, src in cumsum.items()])
     d, skeys = _surrogate_keys(df, keys)
     d = with_time_slices(d, skeys, order[0], rows_per_slice)
     part = [*skeys, _SLICE]
     # The hot flag is constant per key; partitioning on it too lets the
     # hot-only summary below filter before its window instead of after.
     w = Window.partitionBy(*part, _HOT).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    frame = (
-        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        if peers
-        else w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    frame = _frame(w, peers)
     local_cols = [F.row_number().over(w).alias(_RN)]
     local_cols += [F.last(src, ignorenulls=True).over(frame).alias(f"__f_{o}") for o, src in fill.items()]
     local_cols += [F.lead(src).over(w).alias(f"__n_{o}") for o, src in lead.items()]
@@ -184,5 +201,17 @@ def ordered_scan(
         F.when(F.col(_RN) == F.lit(1), F.col(f"__cp_{o}")).otherwise(F.col(f"__p_{o}")).alias(o) for o in lag
     ]
     result_cols += [_plus_carry(f"__s_{o}", f"__cs_{o}").alias(o) for o in cumsum]
-    outs = set(fill) | set(lead) | set(lag) | set(cumsum)
     return joined.select(*[c for c in base_cols if c not in outs], *result_cols)
+
+
+def counted_scan(df: DataFrame, keys: Sequence[str], most_rows: int | None, rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
+                 **scan) -> DataFrame:
+    """``ordered_scan`` over rows that are costly to build.
+
+    Unless the caller knows that a slice holds each key, the rows are stored and the
+    largest key is counted, since a scan of hot keys reads its input several times.
+    """
+    if most_rows is None or most_rows > rows_per_slice:
+        df = stored(df, "scan")
+        most_rows = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return ordered_scan(df, keys, rows_per_slice=rows_per_slice, most_rows=most_rows, **scan)

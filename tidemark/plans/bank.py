@@ -16,17 +16,20 @@ Every function takes the folder holding the logs (``<root>/<entity>.parquet``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.history import entity_history, timed_versions
-from tidemark.operators.scan import ordered_scan
-from tidemark.operators.movements import transaction_counts, transaction_deltas, transaction_ledger
-from tidemark.operators.temporal import event_timeline, interval_join, version_change_points
-from tidemark.session import checkpointed
-from tidemark.sources.changelog import read_log
+from tidemark.operators.history import entity_history
+from tidemark.operators.linked import Link, joined_at_changes
+from tidemark.operators.movements import BANK_MEASURES, transaction_counts, transaction_deltas, transaction_ledger
+from tidemark.operators.temporal import event_timeline, interval_join
+from tidemark.session import stored
+from tidemark.sources.changelog import BANK_ENTITIES, read_log
 
 ACCOUNT_COLUMNS = ["id", "name", "address", "phone_number", "email", "account_id", "card_id", "savings_account_id"]
 # (card history column, joined column)
@@ -51,7 +54,8 @@ MOVEMENT_COLUMNS = ("id", "tsb", "tse", "account_id", "card_id", "savings_accoun
 
 
 def history_of(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    return entity_history(read_log(spark, root, entity), entity=entity)
+    log = read_log(spark, root, entity)
+    return entity_history(log, entity=entity, most_rows=event_counts({entity: log})[entity][1])
 
 
 def account_history(spark: SparkSession, root: str) -> DataFrame:
@@ -66,14 +70,42 @@ def savings_account_history(spark: SparkSession, root: str) -> DataFrame:
     return history_of(spark, root, "savings_accounts")
 
 
-def bank_histories(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def event_counts(logs: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """For each log its events and those of its largest object, from one count that all scans of a job share."""
+    ids = reduce(DataFrame.unionByName, [log.select(F.lit(e).alias("log"), "id") for e, log in logs.items()])
+    largest = ids.groupBy("log", "id").count().groupBy("log").agg(F.sum("count").alias("n"), F.max("count").alias("top"))
+    return dict.fromkeys(logs, (0, 0)) | {r.log: (r.n, r.top) for r in largest.collect()}
+
+
+class BankHistories(NamedTuple):
+    """The three histories and the events of all logs, which no object and what it links to exceeds."""
+
+    accounts: DataFrame
+    cards: DataFrame
+    savings: DataFrame
+    most_rows: int
+
+
+def counted_histories(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> BankHistories:
     """The three histories, or those of their ``columns`` that a job needs.
 
-    Jobs read them several times, so they are written once as reliable
-    checkpoints in the shared folder.  That also cuts their lineage, so a lost
-    executor does not recompute the logs."""
-    hs = (account_history(spark, root), card_history(spark, root), savings_account_history(spark, root))
-    return tuple(checkpointed(h.select(*[c for c in h.columns if columns is None or c in columns])) for h in hs)
+    Jobs read them several times, so they are written once, side by side, as Parquet
+    in the shared folder.  That also cuts their lineage, so a lost executor does not
+    recompute the logs."""
+    logs = {e: read_log(spark, root, e) for e in BANK_ENTITIES}
+    counts = event_counts(logs)
+
+    def build(entity: str) -> DataFrame:
+        history = entity_history(logs[entity], entity=entity, most_rows=counts[entity][1])
+        return stored(history.select(*[c for c in history.columns if columns is None or c in columns]), entity)
+
+    with ThreadPoolExecutor(len(logs)) as pool:
+        return BankHistories(*pool.map(build, logs), sum(n for n, _ in counts.values()))
+
+
+def bank_histories(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three histories alone."""
+    return counted_histories(spark, root, columns)[:3]
 
 
 def widen_with_links(rows: DataFrame, cards: DataFrame, savings: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -91,85 +123,69 @@ def widen_with_links(rows: DataFrame, cards: DataFrame, savings: DataFrame, keep
     return out.select(*[c for c in JOINED_COLUMNS if c in out.columns], *keep)
 
 
-def key_exit_points(link_history: DataFrame, key: str) -> DataFrame:
-    """``(key, ts)`` where an object stops carrying a business key: a version
-    whose key differs from the previous version's key of the same object."""
-    v = timed_versions(link_history).select("id", "tsb", key)
-    v = ordered_scan(v, keys=["id"], order=["tsb"], lag={"__prev_key": key})
-    return v.where(F.col("__prev_key").isNotNull() & ~F.col("__prev_key").eqNullSafe(F.col(key))).select(
-        F.col("__prev_key").alias("__pkey"), F.col("tsb").alias("ts")).distinct()
+def joined_segments(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """The joined history as segments: ``ts, until`` and the state that holds from one to the other.
 
+    An account's joined state changes only at its own change points, so its rows at
+    all instants between two of them are the same.  Segments grow with the logs, the
+    joined history with accounts x instants.
+    """
+    return _joined(accounts, cards, savings, most_rows, with_key_exits=True)
 
-def joined_history_from(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
-    """Global-timeline joined history of three histories.
 
-    An account's joined state (its version and the linked versions valid at
-    a time) only changes at its own change points: its version starts, the
-    version starts of objects carrying its keys, and the instants at which an
-    object stops carrying one of its keys.  The rows at those points are
-    computed once (as in the per-account history) and each is then repeated
-    for every global instant up to the account's next change point, through
-    one binned interval join against the timeline.  The big output is produced
-    by that join alone; no keyed lookup runs over it.
+def _joined(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None, with_key_exits: bool) -> DataFrame:
+    links = [Link(h, key, key, [f for f in fields if f[0] in h.columns])
+             for h, key, fields in ((cards, "card_id", CARD_COLUMNS), (savings, "savings_account_id", SAVINGS_COLUMNS))]
+    return joined_at_changes(accounts, [c for c in ACCOUNT_COLUMNS if c in accounts.columns], links, with_key_exits, most_rows)
+
+
+def at_instants(segments: DataFrame, instants: DataFrame) -> DataFrame:
+    """Each segment once for every instant ``at`` that it covers."""
+    return interval_join(instants.select(F.col("ts").alias("at")), segments, "at", "ts", "until")
+
+
+def joined_history_from(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Global-timeline joined history of three histories: its segments at every instant.
+
+    The big output is produced by one join; no keyed lookup or window runs over it.
     """
-    instants = event_timeline(accounts, cards, savings).select(F.col("ts").alias("__gts"))
-    pairs = account_instants(accounts, cards, savings, with_key_exits=True)
-    segments = ordered_scan(pairs, keys=["__aid"], order=["ts"], lead={"__next": "ts"})
-    segments = segments.select("__aid", "__a_tsb", "ts",
-                               F.coalesce(F.col("__next") - F.lit(1), F.lit(2**63 - 1)).alias("__seg_end"))
-    av = timed_versions(accounts).select(
-        F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), *ACCOUNT_COLUMNS)
-    rows = segments.join(av, ["__aid", "__a_tsb"]).select("ts", "__seg_end", *ACCOUNT_COLUMNS)
-    widened = widen_with_links(rows, cards, savings, keep=["__seg_end"])
-    stretched = interval_join(instants, widened, "__gts", "ts", "__seg_end")
-    return stretched.select(F.col("__gts").alias("ts"), *JOINED_COLUMNS[1:])
-
-
-def account_instants(accounts: DataFrame, cards: DataFrame, savings: DataFrame,
-                     with_key_exits: bool = False) -> DataFrame:
-    """``(id, tsb, ts)``: the instants at which an account version or one of
-    the objects it links to changed, within the version's interval.  With
-    ``with_key_exits`` also the instants at which a linked object stops
-    carrying the account's key."""
-    av = timed_versions(accounts)
-    narrow = av.select(F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), F.col("tse").alias("__a_tse"),
-                       F.col("card_id").alias("__a_card"), F.col("savings_account_id").alias("__a_sav"))
-    own = av.select(F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), F.col("tsb").alias("ts"))
-    hits = [own]
-    for link_history, key, link_col in ((cards, "card_id", "__a_card"), (savings, "savings_account_id", "__a_sav")):
-        points = version_change_points(link_history, key)
-        if with_key_exits:
-            points = points.unionByName(key_exit_points(link_history, key)).distinct()
-        joined = interval_join(points, narrow, "ts", "__a_tsb", "__a_tse", keys=[("__pkey", link_col)])
-        hits.append(joined.select("__aid", "__a_tsb", "ts"))
-    pairs = hits[0]
-    for h in hits[1:]:
-        pairs = pairs.unionByName(h)
-    return pairs.distinct()
+    rows = at_instants(joined_segments(accounts, cards, savings, most_rows), event_timeline(accounts, cards, savings))
+    return rows.select(F.col("at").alias("ts"), *JOINED_COLUMNS[1:])
 
 
 def joined_history_per_account_from(accounts: DataFrame, cards: DataFrame, savings: DataFrame,
-                                    with_key_exits: bool = False) -> DataFrame:
-    pairs = account_instants(accounts, cards, savings, with_key_exits)
-    av = timed_versions(accounts).select(
-        F.col("id").alias("__aid"), F.col("tsb").alias("__a_tsb"), *[c for c in ACCOUNT_COLUMNS if c in accounts.columns])
-    rows = pairs.join(av, ["__aid", "__a_tsb"]).drop("__aid", "__a_tsb")
-    return widen_with_links(rows, cards, savings)
+                                    most_rows: int | None = None, with_key_exits: bool = False) -> DataFrame:
+    """The joined history at each account's own change points; columns that the histories lack are left out."""
+    return _joined(accounts, cards, savings, most_rows, with_key_exits).drop("until")
 
 
 def joined_history(spark: SparkSession, root: str) -> DataFrame:
-    return joined_history_from(*bank_histories(spark, root))
+    return joined_history_from(*counted_histories(spark, root))
 
 
 def joined_history_per_account(spark: SparkSession, root: str) -> DataFrame:
-    return joined_history_per_account_from(*bank_histories(spark, root))
+    return joined_history_per_account_from(*counted_histories(spark, root))
 
 
 def transaction_deltas_of(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_deltas(joined_history(spark, root))
+    return global_deltas(*counted_histories(spark, root, MOVEMENT_COLUMNS))
+
 
+def global_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """The deltas of every row of the global joined history.
 
-def change_point_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
+    They are taken between segments.  At later instants of a segment nothing moves:
+    a delta is zero there, or null where the account has no such object.
+    """
+    moves = transaction_deltas(joined_segments(accounts, cards, savings, most_rows), most_rows=most_rows,
+                               keep=["until", *[m.column for m in BANK_MEASURES]])
+    rows, first = at_instants(moves, event_timeline(accounts, cards, savings)), F.col("at") == F.col("ts")
+    delta = [F.when(first, F.col(m.delta)).when(F.col(m.column).isNotNull(), 0).alias(m.delta) for m in BANK_MEASURES]
+    flags = [F.when(first, F.col(m.flag)).otherwise(0).alias(m.flag) for m in BANK_MEASURES]
+    return rows.select(F.col("at").alias("ts"), *delta, *flags, "account_id")
+
+
+def change_point_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None = None) -> DataFrame:
     """The deltas of the global joined history at its accounts' change points.
 
     Between them the global rows of an account with one row an instant repeat the
@@ -177,26 +193,31 @@ def change_point_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFram
     rows an instant (a ``card_id`` shared by card objects, or a null ``account_id``)
     can differ from row to row at every instant; such deltas are left out here.
     """
-    return transaction_deltas(joined_history_per_account_from(accounts, cards, savings, with_key_exits=True))
+    joined = joined_history_per_account_from(accounts, cards, savings, most_rows, with_key_exits=True)
+    return transaction_deltas(joined, most_rows=most_rows)
+
+
+def per_account_deltas(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """The deltas of the joined history per account."""
+    return transaction_deltas(joined_history_per_account_from(accounts, cards, savings, most_rows), most_rows=most_rows)
 
 
 def transaction_counts_of(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_counts(change_point_deltas(*bank_histories(spark, root, MOVEMENT_COLUMNS)))
+    return transaction_counts(change_point_deltas(*counted_histories(spark, root, MOVEMENT_COLUMNS)))
 
 
 def transaction_ledger_of(spark: SparkSession, root: str) -> DataFrame:
-    return transaction_ledger(change_point_deltas(*bank_histories(spark, root, MOVEMENT_COLUMNS)))
+    return transaction_ledger(change_point_deltas(*counted_histories(spark, root, MOVEMENT_COLUMNS)))
 
 
 def ledger_per_account_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_from_histories(*bank_histories(spark, root, MOVEMENT_COLUMNS))
+    return ledger_from_histories(*counted_histories(spark, root, MOVEMENT_COLUMNS))
 
 
 def counts_per_account_timeline(spark: SparkSession, root: str) -> DataFrame:
-    histories = bank_histories(spark, root, MOVEMENT_COLUMNS)
-    return transaction_counts(transaction_deltas(joined_history_per_account_from(*histories)))
+    return transaction_counts(per_account_deltas(*counted_histories(spark, root, MOVEMENT_COLUMNS)))
 
 
-def ledger_from_histories(accounts: DataFrame, cards: DataFrame, savings: DataFrame) -> DataFrame:
+def ledger_from_histories(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Per-account-timeline ledger of three histories."""
-    return transaction_ledger(transaction_deltas(joined_history_per_account_from(accounts, cards, savings)))
+    return transaction_ledger(per_account_deltas(accounts, cards, savings, most_rows))

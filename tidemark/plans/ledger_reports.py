@@ -16,7 +16,7 @@ from tidemark.operators.history import timed_versions
 from tidemark.operators.scan import ordered_scan
 from tidemark.operators.temporal import interval_join
 from tidemark.plans.bank import (
-    MOVEMENT_COLUMNS, bank_histories, joined_history_per_account_from, ledger_from_histories, transaction_deltas,
+    MOVEMENT_COLUMNS, bank_histories, counted_histories, joined_history_per_account_from, ledger_from_histories, transaction_deltas,
     transaction_ledger,
 )
 from tidemark.sources.changelog import read_log
@@ -25,7 +25,7 @@ START_2025 = 1735689600000
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_from_histories(*bank_histories(spark, root, MOVEMENT_COLUMNS))
+    return ledger_from_histories(*counted_histories(spark, root, MOVEMENT_COLUMNS))
 
 
 def monthly_account_statement(spark: SparkSession, root: str) -> DataFrame:

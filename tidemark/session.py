@@ -52,6 +52,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written as Parquet to the shared folder, from which later reads take the columns they need."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-unique folder below the shared folder."""
     return f"{shared_dir(spark)}/tidemark-{purpose}-{uuid.uuid4().hex[:12]}"
