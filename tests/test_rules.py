@@ -13,7 +13,7 @@ from builders import bank_log
 from tidemark.functions.columns import OPEN_END
 from tidemark.functions.payload import payload_fields
 from tidemark.operators.history import entity_history
-from tidemark.operators.scan import ordered_scan
+from tidemark.operators.scan import ordered_scan, with_time_slices
 from tidemark.operators.temporal import interval_join
 from tidemark.plans.bank import joined_history_from
 from tidemark.operators.movements import transaction_deltas, transaction_ledger
@@ -112,3 +112,16 @@ def test_global_join_follows_business_key_changes(spark):
     assert rows == [(10, None, None), (11, "K", 10), (12, "K", 10), (15, "K", 10), (20, None, None), (25, None, None)]
     led = sorted(tuple(r) for r in transaction_ledger(transaction_deltas(joined_history_from(*hs))).collect())
     assert led == []
+
+
+def test_a_burst_of_a_hot_key_is_cut_into_even_slices(spark):
+    hour, year = 3_600_000, 365 * 86_400_000
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 4 > 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 500)).alias("key"),
+        # nine of ten events within one hour of the year
+        F.when(F.col("id") % 10 > 0, year // 2 + F.pmod(F.xxhash64("id"), F.lit(hour))).otherwise(
+            F.pmod(F.xxhash64("id"), F.lit(year))).alias("t"))
+    sliced = with_time_slices(rows, ["key"], "t", 1000).groupBy("key", "__slice").count().collect()
+    hot = [r["count"] for r in sliced if r.key == "hot"]
+    assert sum(hot) == 30_000 and max(hot) <= 2000 and len(hot) >= 15
+    assert {r["__slice"] for r in sliced if r.key != "hot"} == {0}

@@ -8,9 +8,10 @@ tenth or more of all events, so that task would hold a tenth of the data.
 far (forward fill), previous row's value (lag) and next row's value (lead) --
 as a two-level parallel scan:
 
-1. Keys with more than ``rows_per_slice`` rows are cut into time slices of
-   equal width.  Finding them is one partial aggregation; at most
-   ``N / rows_per_slice`` keys qualify, which bounds the broadcast table.
+1. Keys with more than ``rows_per_slice`` rows are cut into slices of about
+   that many rows each, at quantiles of a sample of their times, so that a burst
+   is spread like any other stretch.  Finding them is one partial aggregation; at
+   most ``N / rows_per_slice`` keys and cuts result, which bounds the broadcast table.
 2. The window runs per ``(key, slice)``; ordinary keys form a single slice.
 3. For hot keys only, one summary row per ``(key, slice)`` (the last filled
    values, first and last raw values) is scanned per key to give each slice
@@ -38,6 +39,9 @@ from tidemark.session import stored
 
 # Rows one task handles for a single key before the key is cut into slices.
 DEFAULT_ROWS_PER_SLICE = 1_000_000
+# Sampled rows per slice: with 200, a slice of twice the target is some ten deviations away.
+SAMPLES_PER_SLICE = 200
+MOST_CUTS_BITS = 24
 
 _SLICE = "__slice"
 _RN = "__rn"
@@ -72,40 +76,40 @@ def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     return out, cols
 
 
-def hot_key_slices(df: DataFrame, key_cols: Sequence[str], time_col: str, rows_per_slice: int) -> DataFrame:
-    """Slice plan for keys holding more than ``rows_per_slice`` timed rows.
+def hot_key_cuts(df: DataFrame, key_cols: Sequence[str], time_col: str, rows_per_slice: int) -> DataFrame:
+    """``key_cols, __cuts``: ascending times that cut a hot key's timed rows into slices.
 
-    Returns ``key_cols, __lo, __width``: rows of such a key fall in slice
-    ``floor((time - __lo) / __width)``.  The result has at most
-    ``N / rows_per_slice`` rows, so broadcasting it is safe at any scale.
+    Rows are sampled by their hash, so the same rows give the same cuts again.
     """
-    stats = (
-        df.where(F.col(time_col).isNotNull())
-        .groupBy(*key_cols)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(time_col).alias("__lo"), F.max(time_col).alias("__hi"))
-        .where(F.col("__n") > F.lit(rows_per_slice))
-    )
-    n_slices = F.ceil(F.col("__n") / F.lit(rows_per_slice))
-    width = F.floor((F.col("__hi") - F.col("__lo")) / n_slices).cast("long") + F.lit(1)
-    return stats.select(*key_cols, "__lo", width.alias("__width"))
+    timed = df.where(F.col(time_col).isNotNull())
+    hot = timed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > rows_per_slice).drop("__n")
+    every = max(1, rows_per_slice // SAMPLES_PER_SLICE)
+    sample = timed.where(F.pmod(F.xxhash64(*timed.columns), F.lit(every)) == 0).select(*key_cols, time_col).join(hot, [*key_cols])
+    place = F.row_number().over(Window.partitionBy(*key_cols).orderBy(time_col))
+    chosen = sample.withColumn("__at", place).where(F.col("__at") % max(1, rows_per_slice // every) == 0)
+    return chosen.groupBy(*key_cols).agg(F.array_sort(F.collect_set(time_col)).alias("__cuts"))
+
+
+def _cuts_up_to(time: Column, cuts: Column) -> Column:
+    """How many ascending ``cuts`` are at or before ``time``, by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in range(MOST_CUTS_BITS, -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (n + step <= F.size(cuts)) & (F.get(cuts, n + step - 1) <= time), n + step).otherwise(n))
 
 
 def with_time_slices(df: DataFrame, key_cols: Sequence[str], time_col: str, rows_per_slice: int) -> DataFrame:
     """Add ``__slice`` (0 for ordinary keys, a time slice for hot keys, -1 for
     untimed rows of hot keys) and ``__hot``."""
-    plan = hot_key_slices(df, key_cols, time_col, rows_per_slice)
-    renamed = plan.select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(key_cols)], "__lo", "__width")
+    plan = hot_key_cuts(df, key_cols, time_col, rows_per_slice)
+    renamed = plan.select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(key_cols)], "__cuts")
     cond = [F.col(k) == F.col(f"__hk{i}") for i, k in enumerate(key_cols)]
-    tagged = df.join(F.broadcast(renamed), cond, "left").withColumn(_HOT, F.col("__width").isNotNull())
-    t = F.col(time_col)
+    tagged = df.join(F.broadcast(renamed), cond, "left").withColumn(_HOT, F.col("__cuts").isNotNull())
     slice_col = (
-        F.when(F.col("__width").isNull(), F.lit(0))
-        .when(t.isNull(), F.lit(-1))
-        .otherwise(F.floor((t - F.col("__lo")) / F.col("__width")).cast("int"))
-    )
-    return tagged.withColumn(_SLICE, slice_col.cast("int")).drop(
-        *[f"__hk{i}" for i in range(len(key_cols))], "__lo", "__width"
+        F.when(F.col("__cuts").isNull(), F.lit(0))
+        .when(F.col(time_col).isNull(), F.lit(-1))
+        .otherwise(_cuts_up_to(F.col(time_col), F.col("__cuts")))
     )
+    return tagged.withColumn(_SLICE, slice_col.cast("int")).drop(*[f"__hk{i}" for i in range(len(key_cols))], "__cuts")
 
 
 def _plus_carry(local: str, carry: str) -> Column:
