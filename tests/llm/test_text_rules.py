@@ -183,3 +183,16 @@ def test_likeness_of_halves(spark):
         "n", fingerprints.likeness(fp(F.col("a")), fp(half)).alias("near"),
         fingerprints.likeness(fp(F.col("a")), fp(F.col("b"))).alias("far")).collect()
     assert len(rows) == 5 and all(r.near > 0.1 > 2 * r.far for r in rows), rows
+
+
+def test_personal_data_in_long_lists(spark):
+    """Thousands of matches in one text, most of them dropped in the first and none in the second."""
+    numbers = "12; é " * 3000 + "mail ü@x a.b@c.de " + "3; " * 500
+    addresses = "".join(f"u{i}@mail.example, " for i in range(1234)) + "end"
+    docs = spark.createDataFrame([(1, numbers), (2, addresses)], "doc_id long, text string")
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_pii(docs).collect()}
+    assert spans[1] == [("email", numbers.index("a.b@"), numbers.index("a.b@") + 8)]
+    starts = [addresses.index(f"u{i}@") for i in range(1234)]
+    assert spans[2] == [("email", s, addresses.index(",", s)) for s in starts]
+    masked = {r.doc_id: r.text for r in pii.mask_pii(docs).collect()}
+    assert masked == {1: numbers.replace("a.b@c.de", "<email>"), 2: "<email>, " * 1234 + "end"}

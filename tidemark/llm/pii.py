@@ -27,6 +27,8 @@ from tidemark.llm.text import whole_text
 
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 CONTEXT_CHARS = 40
+RUN_LENGTH = 100
+BLOCK_CHARS = 4096
 
 
 def _digits(value: Column) -> Column:
@@ -101,32 +103,52 @@ KINDS = [
 ]
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is read."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _with_running(values: Column, combine: Callable[[Column, Column], Column], body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body`` of a function that combines all whole numbers of ``values`` before an index, from 0.
+
+    Runs of ``RUN_LENGTH`` are combined first.  Carrying a growing result along the
+    array would copy it at every step.
+    """
+    def of_runs(runs: Column) -> Column:
+        totals = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), combine))
+        upto = _let(totals, lambda totals: F.transform(
+            F.sequence(F.lit(0), F.size(totals)), lambda n: F.aggregate(F.slice(totals, 1, n), F.lit(0), combine)))
+        run_of = lambda i: F.floor(i / RUN_LENGTH).cast("int")
+        return _let(upto, lambda upto: body(lambda i: F.aggregate(
+            F.slice(F.get(runs, run_of(i)), 1, i % RUN_LENGTH), F.get(upto, run_of(i)), combine)))
+
+    firsts = lambda array: F.sequence(F.lit(1), F.size(array) + 1, F.lit(RUN_LENGTH))
+    return _let(values, lambda array: _let(F.transform(firsts(array), lambda first: F.slice(array, first, RUN_LENGTH)), of_runs))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """The kind's confirmed spans in text order: lengths of matches and of what parts them add up to places."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = [matches.alias("m"), F.slice(F.split(text, kind.pattern), 1, F.size(matches)).alias("gap")]
-    if kind.group:
-        parts.append(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)).alias("value"))
-    value = "value" if kind.group else "m"
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(*parts),
-        F.struct(F.lit(0).alias("at"), none.alias("out")),
-        lambda a, x: F.struct(
-            (a["at"] + F.length(x["gap"]) + F.length(x["m"])).alias("at"),
-            F.array_append(a["out"], F.struct((a["at"] + F.length(x["gap"])).alias("start"),
-                                              (a["at"] + F.length(x["gap"]) + F.length(x[value])).alias("end"),
-                                              x[value].alias("value"))).alias("out")),
-        lambda a: a["out"])
-
-    def scored(s: Column) -> Column:
-        first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substr(text, first + 1, s["end"] + CONTEXT_CHARS - first)
-        return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                        F.when(near.rlike(f"(?i){kind.context}"), min(1.0, kind.base + 0.3)).otherwise(kind.base).alias("score"))
-
-    found = F.filter(F.transform(F.filter(placed, lambda s: kind.confirm(s["value"])), scored), lambda s: s["score"] >= 0.5)
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.array()).cast(SPANS_TYPE)
+    found_in = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("m"), F.split(text, kind.pattern).alias("gap"),
+                        *([F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)).alias("value")] if kind.group else []))
+
+    def place(read: Column) -> Column:
+        part = lambda name, i: F.coalesce(F.get(read[name], i), F.lit(""))
+        value = lambda i: part("value" if kind.group else "m", i)
+
+        def span(i: Column, before: Callable[[Column], Column]) -> Column:
+            start = before(i) + F.length(part("gap", i))
+            near = F.concat(F.right(F.concat(part("gap", i - 1), part("m", i - 1), part("gap", i)), F.lit(CONTEXT_CHARS)), part("m", i),
+                            F.left(F.concat(part("gap", i + 1), part("m", i + 1), part("gap", i + 2)), F.lit(CONTEXT_CHARS)))
+            return _let(start, lambda start: F.struct(
+                F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(value(i))).alias("end"),
+                F.when(near.rlike(f"(?i){kind.context}"), min(1.0, kind.base + 0.3)).otherwise(kind.base).alias("score")))
+
+        sure = F.filter(F.transform(read["m"], lambda _, i: i), lambda i: kind.confirm(value(i)))
+        lengths = F.transform(read["m"], lambda m, i: F.length(m) + F.length(part("gap", i)))
+        return _with_running(lengths, lambda a, b: a + b, lambda before: F.filter(
+            F.transform(sure, lambda i: span(i, before)), lambda s: s["score"] >= 0.5))
+
+    return F.when(text.rlike(kind.pattern), _let(found_in, place)).otherwise(F.array()).cast(SPANS_TYPE)
 
 
 def find_pii(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -141,12 +163,24 @@ def mask_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     found = find_pii(docs.withColumn(text, F.col(text)), text)
     ordered = F.array_sort("spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
-    masked = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda a, s: F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= a["at"], F.array_append(a["parts"], F.concat(
-                F.substr(F.col(text), a["at"] + 1, s["start"] - a["at"]), F.lit("<"), s["kind"], F.lit(">"))))
-            .otherwise(a["parts"]).alias("parts")),
-        lambda a: F.concat(F.array_join(a["parts"], ""), F.substr(F.col(text), a["at"] + 1, F.length(text))))
+
+    def mask(blocks: Column) -> Column:
+        def between(first: Column, last: Column) -> Column:
+            """Code points of the text, cut from the few blocks that hold them."""
+            block = F.floor(first / BLOCK_CHARS).cast("int")
+            held = F.slice(blocks, block + 1, F.floor(last / BLOCK_CHARS).cast("int") - block + 1)
+            return F.substr(F.array_join(held, ""), first % BLOCK_CHARS + 1, last - first)
+
+        def piece(s: Column, covered: Column) -> Column:
+            return F.when(s["start"] >= covered, F.concat(between(covered, s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+
+        def pieces(spans: Column) -> Column:
+            ends = F.transform(spans, lambda s: s["end"])
+            masked = _with_running(ends, lambda a, b: F.greatest(a, b), lambda before: F.transform(
+                spans, lambda s, i: _let(before(i), lambda covered: piece(s, covered))))
+            return F.concat(F.array_join(masked, ""), F.substr(F.col(text), F.array_max(ends) + 1, F.length(text)))
+
+        return _let(ordered, pieces)
+
+    masked = _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)), mask)
     return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(F.col(text))).drop("spans")
