@@ -104,8 +104,36 @@ def test_packing(spark, docs):
         assert sum(n for _, n in held) in {1 << b for b in range(12)}
 
 
-def test_pieces_are_powers_of_two():
-    assert packing.piece_lengths(2 * 8 + 5, 8) == [8, 8, 4, 1]
+def packed(lengths, capacity=2048):
+    """Documents of given lengths, each id its document's number and the last id 0, as sequences of pieces."""
+    filler, sequences = packing.SequenceFiller(0, capacity), {}
+    for i, n in enumerate(lengths, 1):
+        filler.add(packing.Piece(i, 0, n, array("I", [i] * (n - 1) + [0]).tobytes()))
+    filler.finish()
+    for piece, sequence, _ in filler.done:
+        sequences.setdefault(sequence, []).append(piece)
+    return list(sequences.values())
+
+
+def test_documents_stay_whole():
+    rng = random.Random(5)
+    lengths = [1 if rng.random() < 0.05 else min(int(rng.lognormvariate(5.5, 1.2)) + 2, 9000) for _ in range(5000)]
+    sequences, starts = packed(lengths), {}
+    for piece in sorted((p for s in sequences for p in s), key=lambda p: (p.doc_id, p.start)):
+        assert piece.start == sum(starts.setdefault(piece.doc_id, []))
+        starts[piece.doc_id].append(piece.length)
+    assert [sum(starts[i]) for i in range(1, len(lengths) + 1)] == lengths
+    fitting = [len(starts[i]) for i, n in enumerate(lengths, 1) if n <= 2048]
+    assert sum(fitting) < 1.5 * len(fitting)
+    full = [s for s in sequences if sum(p.length for p in s) == 2048]
+    assert len(full) == sum(lengths) // 2048 and len(sequences) - len(full) <= 11
+    assert all(any(b"".join(p.ids for p in s)) for s in sequences)
+
+
+def test_sequences_hold_a_fixed_count_of_their_class():
+    assert [[p.length for p in s] for s in packed([3, 3, 2, 3, 3, 2], 8)] == [[3, 3, 2], [3, 3, 2]]
+    assert [[p.length for p in s] for s in packed([21], 8)] == [[8], [8], [1], [4]]
+    assert [[p.length for p in s] for s in packed([1] * 20, 8)] == [[1] * 8, [1] * 8, [1] * 4]
 
 
 def test_empty_tables(spark, tmp_path_factory):

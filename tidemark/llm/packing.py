@@ -1,23 +1,25 @@
-"""Harmonic packing: documents cut into training sequences without padding.
-
-A sequence holds ``capacity`` token ids, a power of two.  Pieces belong to the
-reciprocal classes ``capacity / k`` for ``k = 1, 2, 4, ...``, and a sequence of
-a class takes exactly ``k`` pieces.  A document is cut into whole sequences and
-then, by the binary digits of what is left, into one piece for each class it
-needs, largest first; so pieces fill their class exactly and no id is padding.
-
-Each task fills its own sequences and no row is shuffled.  The few sequences
-that a task leaves open at its end are joined, largest pieces first, into full
-ones and at most one short sequence for each power of two below ``capacity``.
-
-Defined cases: a null or empty text holds the end id alone; a null ``doc_id``
-is kept; repeated rows are packed as often as they come; an empty table gives
-no piece.  Columns besides ``doc_id`` and ``text`` are ignored.
+"""Harmonic packing: documents packed into training sequences without padding.
+
+A sequence holds ``capacity`` token ids, a power of two.  What a document has left
+after its whole sequences belongs to the reciprocal class ``k = capacity // length``,
+and a sequence of that class takes exactly ``k`` such rests.  The gap they leave
+is filled with the next documents, the last of which is cut there.  So a document
+that fits into a sequence is cut at most once, and no id is padding.
+
+Each task fills its own sequences and no row is shuffled.  What a task leaves open
+at its end becomes full sequences and at most one short sequence for each power of
+two below ``capacity``.
+
+Defined cases: a null or empty text holds the end id alone; such ids fill gaps, so
+a sequence holds nothing else only where a task has more of them than gaps.  A null
+``doc_id`` is kept; repeated rows are packed as often as they come; an empty table
+gives no piece.  Columns besides ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,46 +35,82 @@ PIECES_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequenc
                  "ids binary")
 
 
-def piece_lengths(n: int, capacity: int) -> list[int]:
-    """Whole sequences, then the powers of two that make up the rest."""
-    rest = n % capacity
-    return [capacity] * (n // capacity) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
+class Piece(NamedTuple):
+    """A run of one document's ids."""
+
+    doc_id: int | None
+    start: int
+    doc_tokens: int
+    ids: bytes
 
+    @property
+    def length(self) -> int:
+        return len(self.ids) // 4
 
-class _Filler:
-    """The sequences of one task: a list of pieces for each class, closed when it is full."""
+    def cut(self, length: int) -> tuple[Piece, Piece]:
+        """The first ``length`` ids and the rest."""
+        return self._replace(ids=self.ids[:4 * length]), self._replace(start=self.start + length, ids=self.ids[4 * length:])
+
+
+class SequenceFiller:
+    """The sequences of one task; ``done`` lists (piece, sequence, offset) of the closed ones."""
 
     def __init__(self, first_id: int, capacity: int) -> None:
-        self.next_id, self.capacity, self.open, self.done = first_id, capacity, {}, []
-
-    def add(self, length: int, piece: tuple) -> None:
-        if length == self.capacity:
-            self._close([(length, piece)])
-            return
-        pieces = self.open.setdefault(length, [])
-        pieces.append((length, piece))
-        if len(pieces) * length == self.capacity:
-            self._close(self.open.pop(length))
-
-    def _close(self, pieces: list[tuple]) -> None:
+        self.next_id, self.capacity, self.done = first_id, capacity, []
+        self.classes: dict[int, list[Piece]] = {}
+        self.short: list[Piece] = []  # a sequence whose class is complete, with a gap to fill
+        self.gap = 0
+
+    def add(self, piece: Piece) -> None:
+        while piece.length:
+            head, piece = piece.cut(min(piece.length, self.gap or self.capacity))
+            if self.gap:
+                self.short.append(head)
+                self.gap -= head.length
+            else:
+                fits = self.capacity // head.length
+                held = self.classes.setdefault(fits, [])
+                held.append(head)
+                if len(held) < fits:
+                    continue
+                self.short = self.classes.pop(fits)
+                self.gap = self.capacity - sum(p.length for p in self.short)
+                self._take_single_ids()
+            if not self.gap:
+                self._close(self.short)
+                self.short = []
+
+    def _take_single_ids(self) -> None:
+        """Fill the gap with pieces of one id first, so that they don't gather in sequences of their own."""
+        single = self.classes.get(self.capacity, [])
+        taken, single[:self.gap] = single[:self.gap], []
+        self.short += taken
+        self.gap -= len(taken)
+
+    def _close(self, pieces: list[Piece]) -> None:
         offset = 0
-        for length, piece in pieces:
-            self.done.append((*piece, self.next_id, offset))
-            offset += length
+        for piece in pieces:
+            self.done.append((piece, self.next_id, offset))
+            offset += piece.length
         self.next_id += 1
 
     def finish(self) -> None:
-        """Close what is open; descending powers of two meet every larger power exactly."""
-        rest = [p for length in sorted(self.open, reverse=True) for p in self.open[length]]
-        first = 0
-        for size in piece_lengths(sum(length for length, _ in rest), self.capacity):
-            last, held = first, 0
-            while held < size:
-                held += rest[last][0]
-                last += 1
-            self._close(rest[first:last])
-            first = last
-        self.open = {}
+        """Close what is open: short sequences first, cut from the longest rests, then full ones."""
+        rest = sorted([*self.short, *(p for held in self.classes.values() for p in held)],
+                      key=lambda p: p.length)
+        total = sum(p.length for p in rest)
+        sizes = [1 << b for b in range(self.capacity.bit_length() - 1) if total >> b & 1] + [self.capacity] * (total // self.capacity)
+        for size in sizes:
+            pieces = []
+            while size:
+                longest = rest.pop()
+                head, tail = longest.cut(min(size, longest.length))
+                pieces.append(head)
+                size -= head.length
+                if tail.length:
+                    rest.append(tail)
+            self._close(pieces)
+        self.classes, self.short, self.gap = {}, [], 0
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
@@ -83,25 +121,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capaci
     end = np.array([end_id], "<u4").tobytes()
     schema = pa.schema([(x.split()[0], pa.binary() if "binary" in x else pa.int64()) for x in PIECES_SCHEMA.split(", ")])
 
-    def rows(pieces: list[tuple]) -> pa.RecordBatch:
-        doc_id, start, length, total, ids, sequence, offset = zip(*pieces)
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(
-            (doc_id, start, length, total, sequence, offset, ids), schema)], schema=schema)
+    def rows(filler: SequenceFiller) -> Iterator[pa.RecordBatch]:
+        if filler.done:
+            pieces, sequence, offset = zip(*filler.done)
+            doc_id, start, total, ids = zip(*pieces)
+            filler.done = []
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(
+                (doc_id, start, [p.length for p in pieces], total, sequence, offset, ids), schema)], schema=schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filler = _Filler(TaskContext.get().partitionId() << 33, capacity)
+        filler = SequenceFiller(TaskContext.get().partitionId() << 33, capacity)
         for batch, texts in encoded(batches, tokenizer_file):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
-                ids += end
-                total, start = len(ids) // 4, 0
-                for length in piece_lengths(total, capacity):
-                    filler.add(length, (doc_id, start, length, total, ids[4 * start:4 * (start + length)]))
-                    start += length
-            if filler.done:
-                yield rows(filler.done)
-                filler.done = []
+                filler.add(Piece(doc_id, 0, len(ids) // 4 + 1, ids + end))
+            yield from rows(filler)
         filler.finish()
-        if filler.done:
-            yield rows(filler.done)
+        yield from rows(filler)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES_SCHEMA)
