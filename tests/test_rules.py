@@ -14,7 +14,8 @@ from tidemark.functions.columns import OPEN_END
 from tidemark.functions.payload import payload_fields
 from tidemark.operators.history import entity_history
 from tidemark.operators.scan import ordered_scan, with_time_slices
-from tidemark.operators.temporal import interval_join
+from tidemark.operators import temporal
+from tidemark.operators.temporal import bin_cuts, bin_of, interval_join, with_cuts
 from tidemark.plans.bank import joined_history_from
 from tidemark.operators.movements import transaction_deltas, transaction_ledger
 
@@ -92,6 +93,25 @@ def test_interval_join_matches_brute_force(spark):
     assert set(map(tuple, keyless.collect())) == want2
 
 
+def test_bursts_are_spread_over_bins(spark):
+    rnd = random.Random(6)
+    hour = 3_600_000
+    times = [rnd.randrange(hour) if rnd.random() < 0.9 else rnd.randrange(8760 * hour) for _ in range(20_000)]
+    iv = spark.createDataFrame([("hot", t) for t in times] + [("cold", 5)], "k string, s bigint")
+    plan = bin_cuts(iv, ["k"], "s", 100)
+    sizes = with_cuts(iv, ["k"], plan).groupBy("k", bin_of(F.col("s")).alias("bin")).count().collect()
+    assert plan.count() == 1 and len(sizes) > 150 and max(r["count"] for r in sizes) <= 200
+
+
+def test_bins_between_cuts_join_alike(spark, monkeypatch):
+    monkeypatch.setattr(temporal, "QUANTILES", 4)
+    iv = spark.createDataFrame([(s * s % 997, s * s % 997 + s % 40, s) for s in range(400)], "s bigint, e bigint, iid int")
+    pt = spark.createDataFrame([(t, t) for t in range(-5, 1050, 7)], "t bigint, pid int")
+    got = interval_join(pt, iv, "t", "s", "e", rows_per_bin=8).select("pid", "iid")
+    assert sorted(map(tuple, got.collect())) == sorted(
+        (t, r.iid) for r in iv.collect() for t in range(-5, 1050, 7) if r.s <= t <= r.e)
+
+
 def test_global_join_follows_business_key_changes(spark):
     # a card object whose key changes from c1 to c9: account links to c1 must lose it
     accounts = bank_log(spark, "accounts", [

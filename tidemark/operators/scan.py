@@ -90,9 +90,9 @@ def hot_key_cuts(df: DataFrame, key_cols: Sequence[str], time_col: str, rows_per
     return chosen.groupBy(*key_cols).agg(F.array_sort(F.collect_set(time_col)).alias("__cuts"))
 
 
-def _cuts_up_to(time: Column, cuts: Column) -> Column:
-    """How many ascending ``cuts`` are at or before ``time``, by binary search."""
-    steps = F.array(*[F.lit(1 << b) for b in range(MOST_CUTS_BITS, -1, -1)])
+def cuts_up_to(time: Column, cuts: Column, most_bits: int = MOST_CUTS_BITS) -> Column:
+    """How many of at most ``2 ** (most_bits + 1) - 1`` ascending ``cuts`` are at or before ``time``, by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in range(most_bits, -1, -1)])
     return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
         (n + step <= F.size(cuts)) & (F.get(cuts, n + step - 1) <= time), n + step).otherwise(n))
 
@@ -107,7 +107,7 @@ def with_time_slices(df: DataFrame, key_cols: Sequence[str], time_col: str, rows
     slice_col = (
         F.when(F.col("__cuts").isNull(), F.lit(0))
         .when(F.col(time_col).isNull(), F.lit(-1))
-        .otherwise(_cuts_up_to(F.col(time_col), F.col("__cuts")))
+        .otherwise(cuts_up_to(F.col(time_col), F.col("__cuts")))
     )
     return tagged.withColumn(_SLICE, slice_col.cast("int")).drop(*[f"__hk{i}" for i in range(len(key_cols))], "__cuts")
 
