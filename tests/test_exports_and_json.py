@@ -15,6 +15,7 @@ import pytest
 from builders import GOLDEN, golden_logs
 from tidemark.operators.history import entity_history, state_as_of
 from tidemark.plans import bank, batch, exports, history_reports, ledger_reports, stages
+from tidemark.sources import json_logs
 from tidemark.sources.changelog import read_log
 from tidemark.sources.json_logs import read_json_log
 
@@ -39,7 +40,9 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_json_values_keep_their_written_form(spark, tmp_path):
+@pytest.mark.parametrize("large_file", [json_logs.LARGE_FILE, 3], ids=["whole", "by event"])
+def test_json_values_keep_their_written_form(spark, tmp_path, monkeypatch, large_file):
+    monkeypatch.setattr(json_logs, "LARGE_FILE", large_file)
     files = {"a": '[{"id": "x", "ts": 5.0, "set": {"credit_used": 1500.0, "monthly_limit": "7", "channel": "web"}}]',
              "b": '{"id": "y", "ts": 6, "set": {"credit_used": 1.5, "status": " \\u00e9 "}}', "c": "[]", "d": " \n",
              "e": '[{"id": "z"}, null]', "f": '[{"id": "cut off"'}

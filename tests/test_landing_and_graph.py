@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tidemark.operators.components import connected_components, star_edges
-from tidemark.sources.landing import landed_log_rows, parse_landing
+from tidemark.sources.landing import landed_log_rows, landing_schema_inference, parse_landing
 
 
 def _files(spark, bodies):
@@ -42,6 +42,15 @@ def test_landing_statuses(spark):
     assert sorted((r.id, r.ts, r.set.credit_used) for r in rows) == [("c", 5, 1500), ("c", 5, 1500)]
 
 
+def test_inferred_schema_ignores_malformed_files(spark, tmp_path):
+    _files(spark, [("cards", '[{"id": "c", "set": {"x": 1}}, {"id": null, "set": {"x": 1.5, "y": {}}}]'), ("cards", '{"id": "c", "set": 3}'),
+                   ("cards", '[{"other": 1}, null]'), ("cards", '{"other": 1'), ("cards", "[]"), ("cards", "7")]).write.parquet(
+        f"{tmp_path}/landing_files.parquet")
+    assert sorted(map(tuple, landing_schema_inference(spark, str(tmp_path)).collect())) == [
+        ("cards", "envelope", "id", "string", 3, 2), ("cards", "envelope", "set", "string", 3, 3),
+        ("cards", "set", "x", "double", 2, 2), ("cards", "set", "y", "struct", 1, 1)]
+
+
 def test_components_match_union_find(spark):
     members = [(f"n{i}", f"k{i // 3}") for i in range(30)] + [("n2", "k5"), ("n29", "k0"), ("x", "lonely")]
     df = spark.createDataFrame(members, "node string, key string")

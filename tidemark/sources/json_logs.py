@@ -6,8 +6,8 @@ number, while text in a numeric field is not a number at all.
 
 Defined cases: absent keys are null; keys without a declared or inferred field are
 ignored; an empty file or array has no event; a file that holds anything else
-gives one row whose columns are all null, so that it is seen.  A file over 16 MiB
-that cannot be parsed stops the job.
+gives one row whose columns are all null, so that it is seen.  Files over 16 MiB,
+which may not fit one VARIANT value, are read event by event instead.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tidemark.sources.changelog import BANK_ENTITIES
 
 _INTEGERS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _PAYLOADS = ("data", "set")
+_EVENT_SCHEMA = "id variant, ts variant, data map<string,variant>, set map<string,variant>"
 LARGE_FILE = 16 << 20
 
 
@@ -46,13 +47,13 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
 def _events(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """``id`` and ``ts`` as written and the payloads as maps, one row per event."""
     path = f"{root.rstrip('/')}/{entity}"
+    reader = spark.read.option("recursiveFileLookup", True)
     try:
-        files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+        files = reader.text(path, wholetext=True).where(F.col("_metadata.file_size") <= LARGE_FILE)
     except AnalysisException as exc:
         raise FileNotFoundError(f"change log '{entity}' cannot be read from {path}: {exc}") from exc
-    # A file too large for one VARIANT value is an error, not a malformed file.
-    parsed = files.where(F.btrim("value", F.lit(" \t\r\n")) != "").select(
-        F.when(F.octet_length("value") > LARGE_FILE, F.parse_json("value")).otherwise(F.try_parse_json("value")).alias("file"))
+    large = reader.schema(_EVENT_SCHEMA).json(path, multiLine=True).where(F.col("_metadata.file_size") > LARGE_FILE)
+    parsed = files.where(F.btrim("value", F.lit(" \t\r\n")) != "").select(F.try_parse_json("value").alias("file"))
     kind = F.schema_of_variant("file")
     found = parsed.select(F.when(kind.startswith("OBJECT"), F.array("file")).when(
         kind.startswith("ARRAY"), F.try_variant_get("file", "$", "array<variant>")).alias("events"))
@@ -60,7 +61,7 @@ def _events(spark: SparkSession, root: str, entity: str) -> DataFrame:
     sound = found.select(F.when(F.forall("events", is_object), F.col("events")).alias("events"))
     rows = sound.where(F.col("events").isNull() | (F.size("events") > 0)).select(F.explode_outer("events").alias("event"))
     return rows.select(*[F.try_variant_get("event", f"$.{k}", "variant").alias(k) for k in ("id", "ts")],
-                       *[F.try_variant_get("event", f"$.{p}", "map<string,variant>").alias(p) for p in _PAYLOADS])
+                       *[F.try_variant_get("event", f"$.{p}", "map<string,variant>").alias(p) for p in _PAYLOADS]).unionByName(large)
 
 
 def infer_schema(events: DataFrame, entity: str) -> T.StructType:
