@@ -16,7 +16,7 @@ def _row(spec, ev):
         ev["id"], ev.get("ts"),
         None if data is None else tuple(data.get(f) for f in data_fields),
         None if patch is None else tuple(patch.get(f) for f in set_fields),
-        None,
+        ev.get("arrived_at"),
     )
 
 

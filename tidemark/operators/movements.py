@@ -10,7 +10,7 @@ savings account reports the difference between the two as one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,24 +41,28 @@ def transaction_deltas(
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE,
     most_rows: int | None = None,
     keep: Sequence[str] = (),
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Signed deltas and change flags for every joined row: ``ts, card, save, c, b, account_id``.
 
     Null keys form one group.  Rows of one key tied on time are ordered
-    arbitrarily.  ``most_rows`` bounds the rows of a key, if known, and ``keep``
-    names further columns of the result.
+    arbitrarily.  ``most_rows`` bounds the rows of a key, if known, ``keep`` names
+    further columns of the result, and ``previous`` maps new ones to columns whose
+    value in the key's row before they take.
     """
-    narrow = joined.select(time, key, *dict.fromkeys([*[m.column for m in measures], *keep]))
-    scanned = counted_scan(narrow, [key], most_rows, rows_per_slice, order=[time], lag={f"__prev_{m.column}": m.column for m in measures})
+    previous = dict(previous or {})
+    narrow = joined.select(time, key, *dict.fromkeys([*[m.column for m in measures], *keep, *previous.values()]))
+    lag = {f"__prev_{m.column}": m.column for m in measures} | previous
+    scanned = counted_scan(narrow, [key], most_rows, rows_per_slice, order=[time], lag=lag)
     out = [F.col(time).alias("ts")]
     for m in measures:
         prev, cur = F.col(f"__prev_{m.column}"), F.col(m.column)
         out.append((prev - cur if m.liability else cur - prev).alias(m.delta))
-    deltas = scanned.select(*out, F.col(key).alias("account_id"), *keep)
+    deltas = scanned.select(*out, F.col(key).alias("account_id"), *keep, *previous)
     flags = [F.when(F.coalesce(F.col(m.delta) != 0, F.lit(False)), 1).otherwise(0).cast("int").alias(m.flag)
              for m in measures]
     # column order: ts, card, save, c, b, account_id
-    return deltas.select("ts", *[m.delta for m in measures], *flags, "account_id", *keep)
+    return deltas.select("ts", *[m.delta for m in measures], *flags, "account_id", *keep, *previous)
 
 
 def transaction_counts(deltas: DataFrame, measures: tuple[Measure, ...] = BANK_MEASURES) -> DataFrame:

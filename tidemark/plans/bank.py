@@ -134,9 +134,14 @@ def joined_segments(accounts: DataFrame, cards: DataFrame, savings: DataFrame, m
 
 
 def _joined(accounts: DataFrame, cards: DataFrame, savings: DataFrame, most_rows: int | None, with_key_exits: bool) -> DataFrame:
-    links = [Link(h, key, key, [f for f in fields if f[0] in h.columns])
-             for h, key, fields in ((cards, "card_id", CARD_COLUMNS), (savings, "savings_account_id", SAVINGS_COLUMNS))]
-    return joined_at_changes(accounts, [c for c in ACCOUNT_COLUMNS if c in accounts.columns], links, with_key_exits, most_rows)
+    fields = [c for c in ACCOUNT_COLUMNS if c in accounts.columns]
+    return joined_at_changes(accounts, fields, bank_links(cards, savings), with_key_exits, most_rows)
+
+
+def bank_links(cards: DataFrame, savings: DataFrame) -> list[Link]:
+    """How accounts link to both histories; columns that these lack are left out."""
+    return [Link(h, key, key, [f for f in fields if f[0] in h.columns])
+            for h, key, fields in ((cards, "card_id", CARD_COLUMNS), (savings, "savings_account_id", SAVINGS_COLUMNS))]
 
 
 def at_instants(segments: DataFrame, instants: DataFrame) -> DataFrame:
