@@ -107,6 +107,13 @@ def test_first_rows_of_the_joined_history(spark, folder):
     assert [r.ts for r in history_reports.joined_history_first_rows(spark, folder, 5).collect()] == every[:5]
 
 
+def test_first_rows_need_no_later_events(spark, folder, monkeypatch):
+    read = []
+    monkeypatch.setattr(history_reports, "entity_history", lambda log, entity: read.append(log) or entity_history(log, entity=entity))
+    assert history_reports.joined_history_first_rows(spark, folder, 2).count() == 2
+    assert [max((r.ts for r in log.collect()), default=None) for log in read] == [100, 110, 90]
+
+
 def savings(spark, root, events):
     bank_log(spark, "savings_accounts", events).write.parquet(f"{root}/savings_accounts.parquet")
     return str(root)

@@ -17,13 +17,14 @@ from tidemark.functions.columns import (
     DAY_MS, TSE_TYPE, date_to_ms, ms_to_date, ms_to_month, normalized_status, open_end, ts_to_ms,
 )
 from tidemark.functions.payload import payload_fields
-from tidemark.operators.history import current_state, state_as_of, timed_versions
+from tidemark.operators.history import current_state, entity_history, state_as_of, timed_versions
 from tidemark.operators.scan import ordered_scan
 from tidemark.operators.temporal import event_timeline, interval_join
 from tidemark.plans.bank import (
     ACCOUNT_COLUMNS, account_history, bank_histories, card_history, savings_account_history, widen_with_links,
 )
-from tidemark.sources.changelog import read_log
+from tidemark.session import checkpointed, stored
+from tidemark.sources.changelog import BANK_ENTITIES, read_log
 
 MID_2024 = 1719792000000        # 2024-07-01T00:00:00Z
 END_2024_MS = 1735689599999     # last millisecond of 2024
@@ -77,12 +78,15 @@ def joined_snapshot_as_of(spark: SparkSession, root: str, as_of: int = MID_2024)
 def joined_history_first_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` earliest rows of the global joined history in time order.
 
-    From the first account version on, every instant has a row at least, so only
-    the ``n`` earliest such instants are joined.
+    From the first account event on, every instant has a row at least, so only the
+    ``n`` earliest such instants are joined, and events after them are left out.
     """
-    accounts, cards, savings = bank_histories(spark, root)
-    start = timed_versions(accounts).agg(F.min("tsb")).first()[0]
-    instants = event_timeline(accounts, cards, savings).where(F.col("ts") >= F.lit(start)).orderBy("ts").limit(n)
+    logs = {e: read_log(spark, root, e) for e in BANK_ENTITIES}
+    start = logs["accounts"].agg(F.min("ts")).first()[0]
+    instants = checkpointed(event_timeline(*logs.values(), col="ts").where(F.col("ts") >= F.lit(start)).orderBy("ts").limit(n))
+    last = instants.agg(F.max("ts")).first()[0]
+    accounts, cards, savings = [
+        stored(entity_history(log.where(F.col("ts").isNull() | (F.col("ts") <= F.lit(last))), entity=e), e) for e, log in logs.items()]
     states = interval_join(instants, timed_versions(accounts).select("tsb", "tse", *ACCOUNT_COLUMNS), "ts", "tsb", "tse")
     return widen_with_links(states.select("ts", *ACCOUNT_COLUMNS), cards, savings).orderBy("ts").limit(n)
 
