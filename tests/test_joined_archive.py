@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import bank_log
 from tidemark.functions.columns import DAY_MS
@@ -79,6 +80,13 @@ def test_archive_reads_single_days(spark, histories, tmp_path):
     assert [r.ts for r in day.collect()] == sorted(r.ts for r in day.collect())
 
 
+def test_long_states_are_not_repeated_every_day(spark, tmp_path):
+    days = [(a, b) for a in range(-3, 18) for b in range(a, 18)]
+    spans = archive.spans_of(F.col("a"), F.col("b")).alias("spans")
+    for a, b, found in spark.createDataFrame(days, "a long, b long").select("a", "b", spans).collect():
+        held = [s // 32 + i for s in found for i in range(2 ** (s % 32))]
+        assert sorted(held) == list(range(a, b + 1)) and len(found) <= 2 * (b - a + 1).bit_length()
+
 def test_archive_of_empty_logs(spark, tmp_path):
     empty = [entity_history(bank_log(spark, e, []), entity=e) for e in ("accounts", "cards", "savings_accounts")]
     archive.write_archive(bank.joined_segments(*empty), event_timeline(*empty), str(tmp_path / "archive"))
