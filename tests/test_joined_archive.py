@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from builders import bank_log
 from tidemark.functions.columns import DAY_MS
 from tidemark.operators.history import entity_history
+from tidemark.operators.linked import busy_owners, joined_at_changes
 from tidemark.operators.movements import transaction_deltas
 from tidemark.operators.temporal import event_timeline
 from tidemark.plans import archive, bank
@@ -87,6 +88,20 @@ def test_long_states_are_not_repeated_every_day(spark, tmp_path):
         held = [s // 32 + i for s in found for i in range(2 ** (s % 32))]
         assert sorted(held) == list(range(a, b + 1)) and len(found) <= 2 * (b - a + 1).bit_length()
 
+def test_busy_owners_are_joined_in_slices(histories):
+    links = bank.bank_links(*histories[1:])
+    whole, sliced = (joined_at_changes(histories[0], bank.ACCOUNT_COLUMNS, links, True, rows_per_slice=n) for n in (10**6, 20))
+    assert 0 < busy_owners(histories[0], links, 20).count() < 6
+    assert sorted(map(str, whole.collect())) == sorted(map(str, sliced.collect()))
+
+
+def test_rows_of_an_owner_are_dealt_once(histories):
+    joined = joined_at_changes(histories[0], bank.ACCOUNT_COLUMNS, bank.bank_links(*histories[1:]), most_rows=100)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    last = plan[:plan.index("Union")]
+    assert last.count("Window") >= 2 and last.count("Exchange") == 1
+
+
 def test_archive_of_empty_logs(spark, tmp_path):
     empty = [entity_history(bank_log(spark, e, []), entity=e) for e in ("accounts", "cards", "savings_accounts")]
     archive.write_archive(bank.joined_segments(*empty), event_timeline(*empty), str(tmp_path / "archive"))
