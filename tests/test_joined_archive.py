@@ -16,7 +16,7 @@ from tidemark.operators.history import entity_history
 from tidemark.operators.linked import busy_owners, joined_at_changes
 from tidemark.operators.movements import transaction_deltas
 from tidemark.operators.temporal import event_timeline
-from tidemark.plans import archive, bank
+from tidemark.plans import archive, bank, batch
 
 
 def _events() -> dict[str, list[dict]]:
@@ -88,6 +88,13 @@ def test_long_states_are_not_repeated_every_day(spark, tmp_path):
         held = [s // 32 + i for s in found for i in range(2 ** (s % 32))]
         assert sorted(held) == list(range(a, b + 1)) and len(found) <= 2 * (b - a + 1).bit_length()
 
+
+def test_batch_stores_the_joined_history_as_an_archive(spark, histories, tmp_path):
+    batch.write_bank_outputs(spark, {e: bank_log(spark, e, rows) for e, rows in _events().items()}, str(tmp_path / "out"))
+    stored = archive.read_period(spark, str(tmp_path / "out/joined_history"), 0, 9 * DAY_MS)
+    assert sorted(_short(stored.collect()), key=str) == sorted(_plain_join(histories), key=str)
+
+
 def test_busy_owners_are_joined_in_slices(histories):
     links = bank.bank_links(*histories[1:])
     whole, sliced = (joined_at_changes(histories[0], bank.ACCOUNT_COLUMNS, links, True, rows_per_slice=n) for n in (10**6, 20))
