@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from builders import bank_log
 from tidemark.functions.columns import DAY_MS
 from tidemark.operators.history import entity_history
-from tidemark.operators.linked import busy_owners, joined_at_changes
+from tidemark.operators.linked import _divided, busy_owners, joined_at_changes
 from tidemark.operators.movements import transaction_deltas
 from tidemark.operators.temporal import event_timeline
 from tidemark.plans import archive, bank, batch
@@ -102,6 +102,18 @@ def test_busy_owners_are_joined_in_slices(histories):
     assert sorted(map(str, whole.collect())) == sorted(map(str, sliced.collect()))
 
 
+def test_objects_of_busy_owners_stay_out_of_the_other_join(histories):
+    accounts, cards, savings = histories
+    objects = lambda rows: {r.id for r in rows.select("id").distinct().collect()}
+    linked = lambda owners: {r.card_id for r in owners.select("card_id").distinct().collect()} - {None}
+    named = lambda keys: objects(cards.where(F.col("card_id").isin(*keys)))
+    for owner in ("a0", "a1", "a2", "a3"):
+        busiest, others = accounts.where(F.col("id") == owner), accounts.where(F.col("id").isin("a4", "a5"))
+        theirs, rest = _divided(bank.bank_links(cards, savings)[0], busiest, others)
+        assert objects(theirs.history) == named(linked(busiest))
+        assert objects(rest.history) == objects(cards) - (named(linked(busiest)) - named(linked(others)))
+
+
 def test_rows_of_an_owner_are_dealt_once(histories):
     joined = joined_at_changes(histories[0], bank.ACCOUNT_COLUMNS, bank.bank_links(*histories[1:]), most_rows=100)
     plan = joined._jdf.queryExecution().executedPlan().toString()
