@@ -109,3 +109,10 @@ def test_ledger_facts_name_version_object_and_switches(spark, folder, tmp_path):
         ("a", 45, day, "card", -10, "A", 4, "K2", False)], key=repr)
     assert rows(got.select("account_id", "ts", "transaction", "amount")) == rows(bank.ledger_per_account_timeline(spark, folder))
     assert "day=1970-01-01" in os.listdir(tmp_path / "facts")
+
+
+@pytest.mark.parametrize("report, purpose", [
+    (ledger_reports.ledger_running_totals, "scan")])
+def test_reports_that_read_movements_again_store_them(spark, folder, report, purpose):
+    made = report(spark, folder)
+    assert made.count() > 0 and made.inputFiles() and all(f"tidemark-{purpose}-" in f for f in made.inputFiles())
