@@ -9,7 +9,7 @@ import pytest
 
 from builders import bank_log
 from tidemark.functions.columns import OPEN_END
-from tidemark.plans import bank, facts, history_reports, ledger_reports, quality
+from tidemark.plans import bank, facts, history_reports, ledger_reports, models, quality
 from tidemark.sources.changelog import read_log
 
 HOUR = [dt.datetime(2024, 1, 1, h) for h in range(3)]
@@ -112,7 +112,7 @@ def test_ledger_facts_name_version_object_and_switches(spark, folder, tmp_path):
 
 
 @pytest.mark.parametrize("report, purpose", [
-    (ledger_reports.ledger_running_totals, "scan"), (ledger_reports.top_accounts_by_movements, "totals")])
+    (ledger_reports.ledger_running_totals, "scan"), (ledger_reports.top_accounts_by_movements, "totals"), (models.charge_anomaly_scores, "card-movements")])
 def test_reports_that_read_movements_again_store_them(spark, folder, report, purpose):
     made = report(spark, folder)
     assert made.count() > 0 and made.inputFiles() and all(f"tidemark-{purpose}-" in f for f in made.inputFiles())
