@@ -112,7 +112,8 @@ def test_ledger_facts_name_version_object_and_switches(spark, folder, tmp_path):
 
 
 @pytest.mark.parametrize("report, purpose", [
-    (ledger_reports.ledger_running_totals, "scan"), (ledger_reports.top_accounts_by_movements, "totals"), (models.charge_anomaly_scores, "card-movements")])
+    (ledger_reports.ledger_running_totals, "scan"), (ledger_reports.top_accounts_by_movements, "totals"),
+    (models.charge_anomaly_scores, "card-movements"), (models.account_behavior_clusters, "profile")])
 def test_reports_that_read_movements_again_store_them(spark, folder, report, purpose):
     made = report(spark, folder)
     assert made.count() > 0 and made.inputFiles() and all(f"tidemark-{purpose}-" in f for f in made.inputFiles())
