@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from builders import bank_log
+from builders import GOLDEN, bank_log
 from tidemark.functions.columns import OPEN_END
 from tidemark.functions.payload import payload_fields
 from tidemark.operators.history import entity_history
-from tidemark.operators.scan import ordered_scan, with_time_slices
+from tidemark.operators.scan import ROWS_PER_TASK, ordered_scan, with_time_slices
 from tidemark.operators import temporal
 from tidemark.operators.temporal import bin_cuts, bin_of, interval_join, with_cuts
 from tidemark.plans.bank import joined_history_from
@@ -145,3 +145,11 @@ def test_a_burst_of_a_hot_key_is_cut_into_even_slices(spark):
     hot = [r["count"] for r in sliced if r.key == "hot"]
     assert sum(hot) == 30_000 and max(hot) <= 2000 and len(hot) >= 15
     assert {r["__slice"] for r in sliced if r.key != "hot"} == {0}
+
+
+def test_many_rows_are_dealt_to_tasks_that_sort_them_in_memory(spark):
+    ten_million = 10_000_000  # as counted by a caller; the rows themselves are few
+    log = bank_log(spark, "cards", GOLDEN["cards"])
+    dealt_out = entity_history(log, n_rows=ten_million, most_rows=5)
+    assert dealt_out.rdd.getNumPartitions() == ten_million // ROWS_PER_TASK
+    assert sorted(dealt_out.collect(), key=repr) == sorted(entity_history(log, most_rows=5).collect(), key=repr)
