@@ -15,6 +15,7 @@ from tidemark.functions.columns import DAY_MS
 from tidemark.operators.history import entity_history
 from tidemark.operators.linked import _divided, busy_owners, joined_at_changes
 from tidemark.operators.movements import transaction_deltas
+from tidemark.operators.scan import ROWS_PER_TASK
 from tidemark.operators.temporal import event_timeline
 from tidemark.plans import archive, bank, batch
 
@@ -121,6 +122,13 @@ def test_rows_of_an_owner_are_dealt_once(histories):
     assert last.count("Window") >= 2 and last.count("Exchange") == 1
 
 
+def test_owners_of_many_events_are_dealt_to_tasks_by_their_number(histories):
+    links, n_rows = bank.bank_links(*histories[1:]), 10_000_000  # as counted by a caller; the rows themselves are few
+    left, dealt_out = (joined_at_changes(histories[0], bank.ACCOUNT_COLUMNS, links, most_rows=n) for n in (100, n_rows))
+    assert dealt_out.rdd.getNumPartitions() == n_rows // ROWS_PER_TASK
+    assert sorted(map(str, left.collect())) == sorted(map(str, dealt_out.collect()))
+
+
 def test_archive_of_empty_logs(spark, tmp_path):
     empty = [entity_history(bank_log(spark, e, []), entity=e) for e in ("accounts", "cards", "savings_accounts")]
     archive.write_archive(bank.joined_segments(*empty), event_timeline(*empty), str(tmp_path / "archive"))
