@@ -15,7 +15,7 @@ from tidemark.functions.payload import payload_fields
 from tidemark.operators.history import entity_history
 from tidemark.operators.scan import ROWS_PER_TASK, ordered_scan, with_time_slices
 from tidemark.operators import temporal
-from tidemark.operators.temporal import bin_cuts, bin_of, interval_join, with_cuts
+from tidemark.operators.temporal import bin_cuts, bin_of, held_at_once, in_bins, interval_join, with_cuts
 from tidemark.plans.bank import joined_history_from
 from tidemark.operators.movements import transaction_deltas, transaction_ledger
 
@@ -112,6 +112,22 @@ def test_bins_between_cuts_join_alike(spark, monkeypatch):
         (t, r.iid) for r in iv.collect() for t in range(-5, 1050, 7) if r.s <= t <= r.e)
 
 
+def test_long_intervals_are_copied_into_few_bins(spark):
+    # a thousand intervals never end, and each of the others ends as the next one starts
+    iv = spark.range(20_000).select(
+        F.col("id").alias("s"), F.when(F.col("id") % 20 == 0, 10**12).otherwise(F.col("id")).alias("e"), F.col("id").alias("iid"))
+    pt = spark.createDataFrame([(t,) for t in (0, 19, 20, 19_999)], "t bigint")
+    held = held_at_once(iv, "s", "e")
+    assert 450 < held < 550
+    rows_per_bin = held // temporal.SPANNING_PER_START
+    copies = in_bins(iv.withColumn("k", F.lit(0)), "s", "e", bin_cuts(iv.withColumn("k", F.lit(0)), ["k"], "s", rows_per_bin), ["k"])
+    assert copies.count() < (2 + temporal.SPANNING_PER_START) * 20_000
+    joined = interval_join(pt, iv, "t", "s", "e", rows_per_bin=1)
+    assert {r.t: r["count"] for r in joined.groupBy("t").count().collect()} == {0: 1, 19: 2, 20: 2, 19_999: 1001}
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert f"> {rows_per_bin})" in plan  # not the one row a bin that was asked for
+
+
 def test_global_join_follows_business_key_changes(spark):
     # a card object whose key changes from c1 to c9: account links to c1 must lose it
     accounts = bank_log(spark, "accounts", [
