@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from builders import bank_log
 from tidemark.functions.columns import DAY_MS
 from tidemark.operators.history import entity_history
-from tidemark.operators.linked import _divided, busy_owners, joined_at_changes
+from tidemark.operators.linked import _blocks, _divided, busy_owners, joined_at_changes
 from tidemark.operators.movements import transaction_deltas
 from tidemark.operators.scan import ROWS_PER_TASK
 from tidemark.operators.temporal import event_timeline
@@ -132,3 +132,10 @@ def test_owners_of_many_events_are_dealt_to_tasks_by_their_number(histories):
 def test_archive_of_empty_logs(spark, tmp_path):
     empty = [entity_history(bank_log(spark, e, []), entity=e) for e in ("accounts", "cards", "savings_accounts")]
     archive.write_archive(bank.joined_segments(*empty), event_timeline(*empty), str(tmp_path / "archive"))
+
+
+def test_blocks_name_an_end_only_where_no_version_follows(histories):
+    # four cards end open, and k0 leaves its first key on day 3
+    cards = bank.bank_links(*histories[1:])[0]
+    ends = [s["_end"] for r in _blocks(cards, None).collect() for s in r["_of"]]
+    assert sorted(e for e in ends if e is not None) == [3 * DAY_MS + 76] + 4 * [2**63 - 1]
